@@ -8,8 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netusage.operators import curated as K
+from netusage.operators import deliveries as D
 from netusage.operators import lines as L
+from netusage.operators import quality as Q
 from netusage.operators import reports as R
+from netusage.operators import services as S
+from netusage.operators import trends as T
 from netusage.sources.tables import Landing
 
 
@@ -21,6 +26,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, data_dir).files
 
 
+def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Landing(spark, data_dir).slots
+
+
 # Routing, validation and parsing.
 
 
@@ -93,3 +102,150 @@ def calendar_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.preview_report(_lines(spark, data_dir))
+
+
+# Deliveries.
+
+
+def batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.batch_gate(_slots(spark, data_dir), _files(spark, data_dir))
+
+
+def resolve_file_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.resolve_file_pair(_slots(spark, data_dir), _files(spark, data_dir))
+
+
+def direction_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.direction_rule_conflicts(_files(spark, data_dir))
+
+
+def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.late_files(_slots(spark, data_dir), _files(spark, data_dir))
+
+
+def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.missed_deliveries(_slots(spark, data_dir), _files(spark, data_dir))
+
+
+def feed_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.feed_delivery_summary(_slots(spark, data_dir), _files(spark, data_dir))
+
+
+# Quality checks.
+
+
+def repeated_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.repeated_usage_lines(_lines(spark, data_dir))
+
+
+def nonstandard_usage_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.nonstandard_usage_dates(_lines(spark, data_dir))
+
+
+def late_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_usage_records(_lines(spark, data_dir))
+
+
+def field_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.field_count_audit(_lines(spark, data_dir))
+
+
+def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.file_profile(_files(spark, data_dir), _lines(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.resent_files(_slots(spark, data_dir), _files(spark, data_dir), _lines(spark, data_dir))
+
+
+def service_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.service_id_variants(_lines(spark, data_dir))
+
+
+# Feeds and curated records.
+
+
+def feed_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.feed_daily_report(_slots(spark, data_dir), _files(spark, data_dir), _lines(spark, data_dir))
+
+
+def clean_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.clean_usage_records(_slots(spark, data_dir), _files(spark, data_dir), _lines(spark, data_dir))
+
+
+# Subscriber analytics.
+
+
+def daily_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.daily_distinct_services(_lines(spark, data_dir))
+
+
+def approx_daily_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.approx_daily_distinct_services(_lines(spark, data_dir))
+
+
+def service_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.service_daily_volume(_lines(spark, data_dir))
+
+
+def top_services_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.top_services_by_volume(_lines(spark, data_dir))
+
+
+def service_direction_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.service_direction_balance(_lines(spark, data_dir))
+
+
+def service_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.service_hourly_profile(_lines(spark, data_dir))
+
+
+def service_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.service_activity(_lines(spark, data_dir))
+
+
+def service_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.service_volume_quantiles(_lines(spark, data_dir))
+
+
+# Trends.
+
+
+def daily_total_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.daily_total_volume(_lines(spark, data_dir))
+
+
+def hourly_volume_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.hourly_volume_long(_lines(spark, data_dir))
+
+
+def peak_hour_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.peak_hour_by_date(_lines(spark, data_dir))
+
+
+def upload_download_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.upload_download_ratio(_lines(spark, data_dir))
+
+
+def peak_speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.peak_speed_histogram(_lines(spark, data_dir))
+
+
+def line_outage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.line_outage_counts(_lines(spark, data_dir))
+
+
+def rolling_7day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.rolling_7day_volume(_lines(spark, data_dir))
+
+
+def monthly_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.monthly_usage_summary(_lines(spark, data_dir))
+
+
+def daily_speed_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.daily_speed_median(_lines(spark, data_dir))
+
+
+def daily_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.daily_speed_percentiles(_lines(spark, data_dir))

@@ -46,10 +46,17 @@ FROM records WHERE direction = '{d}' GROUP BY USAGE_DATE"""
 UPLOAD_REPORT_SQL = _direction_report("UL")
 DOWNLOAD_REPORT_SQL = _direction_report("DL")
 
-USAGE_DAY_SQL = (
-    "CASE WHEN regexp_full_match(USAGE_DATE, '\\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\\s*') "
-    "THEN try_strptime(trim(USAGE_DATE, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '%d/%m/%Y')::DATE END"
-)
+
+
+def usage_day_sql(text: str) -> str:
+    """DuckDB expression reading a day-first d/M/yyyy text as a date."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '\\s*[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}\\s*') "
+        f"THEN try_strptime(trim({text}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '%d/%m/%Y')::DATE END"
+    )
+
+
+USAGE_DAY_SQL = usage_day_sql("USAGE_DATE")
 
 CALENDAR_REPORT_SQL = f"""WITH {RECORDS_CTE}
 SELECT direction, {USAGE_DAY_SQL} AS usage_day, {_STATS}, {_VOLUMES}

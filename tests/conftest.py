@@ -2,6 +2,7 @@ import math
 import os
 import sys
 import tempfile
+import time
 
 import duckdb
 import pytest
@@ -11,6 +12,9 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ("delivery_slots", "landing_files", "usage_lines")
 
 
