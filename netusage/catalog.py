@@ -15,6 +15,10 @@ from netusage.operators import quality as Q
 from netusage.operators import reports as R
 from netusage.operators import services as S
 from netusage.operators import trends as T
+from netusage.plans import batch as B
+from netusage.plans import rebuild as RB
+from netusage.session import new_work_dir
+from netusage.sources import report_text as RT
 from netusage.sources.tables import Landing
 
 
@@ -249,3 +253,59 @@ def daily_speed_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.daily_speed_percentiles(_lines(spark, data_dir))
+
+
+# Report text.
+
+
+def render_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RT.render_report_lines(R.daily_usage_report(_lines(spark, data_dir)))
+
+
+def write_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both directions' report lines, then read the outputs back."""
+    out = new_work_dir(spark, "report-text")
+    RT.write_report_text(render_report_lines(spark, data_dir), out)
+    return RT.read_text_lines(spark, out)
+
+
+def read_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report text outputs, then load them as typed report rows."""
+    out = new_work_dir(spark, "report-text")
+    RT.write_report_text(render_report_lines(spark, data_dir), out)
+    return RT.read_report_text(spark, out)
+
+
+# The daily delivery job and its outputs.
+
+
+def _daily_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    land = Landing(spark, data_dir)
+    out = new_work_dir(spark, "daily-batch")
+    status = B.run_daily_batch(spark, land.slots, land.files, land.lines, out)
+    return status, out
+
+
+def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _daily_batch(spark, data_dir)[0]
+
+
+def delivery_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, out = _daily_batch(spark, data_dir)
+    return B.read_reports(spark, out)
+
+
+def archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, out = _daily_batch(spark, data_dir)
+    return B.read_raw_lines(spark, f"{out}/archive")
+
+
+def quarantine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, out = _daily_batch(spark, data_dir)
+    return B.read_raw_lines(spark, f"{out}/quarantine")
+
+
+def rebuild_reports_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, then rebuild its archived reports from the archive alone."""
+    _, out = _daily_batch(spark, data_dir)
+    return RB.rebuild_reports_from_archive(spark, f"{out}/archive")
