@@ -14,19 +14,34 @@ def _routes(name: str, direction: str) -> str:
     )
 
 
-# One row per slot with the job's decision; shared by the output queries.
-STATUS_CTE = f"""{RECORDS_CTE},
+# Units of the daily batch job: every slot with all of its files.
+DAILY_UNITS = """units AS (SELECT delivery_id, strftime(timezone('UTC', due_at), '%Y%m%d%H%M') AS run_stamp FROM delivery_slots),
+unit_files AS (SELECT u.delivery_id, u.run_stamp, f.path, f.file_name FROM units u JOIN landing_files f USING (delivery_id))"""
+
+_LANDED = "timezone('UTC', modified_at)"
+_SAME_DAY_RUN = f"(date_trunc('day', {_LANDED}) + INTERVAL 11 HOUR + INTERVAL 15 MINUTE)"
+_NEXT_RUN = f"(CASE WHEN {_LANDED} <= {_SAME_DAY_RUN} THEN {_SAME_DAY_RUN} ELSE {_SAME_DAY_RUN} + INTERVAL 1 DAY END)"
+
+# Units of the incremental ingest: a delivery's files landed before one daily run.
+RUN_UNITS = f"""unit_files AS (SELECT delivery_id, strftime({_NEXT_RUN}, '%Y%m%d%H%M') AS run_stamp, path, file_name
+               FROM landing_files),
+units AS (SELECT DISTINCT delivery_id, run_stamp FROM unit_files)"""
+
+
+def status_cte(unit_sql: str) -> str:
+    """One row per unit with the job's decision; shared by the output queries."""
+    return f"""{RECORDS_CTE},
 checks AS (SELECT path, count(*) FILTER (WHERE NOT is_valid) AS invalid_lines,
                   count(*) FILTER (WHERE is_valid) AS n_records
            FROM checked_lines GROUP BY path),
-units AS (SELECT delivery_id, strftime(timezone('UTC', due_at), '%Y%m%d%H%M') AS run_stamp FROM delivery_slots),
+{unit_sql},
 paired AS (
     SELECT u.delivery_id, u.run_stamp, count(f.path) AS file_count,
            arg_max(f.path, CASE WHEN {_ROLE_UL} THEN f.file_name END) AS ul_path,
            max(CASE WHEN {_ROLE_UL} THEN f.file_name END) AS ul_name,
            arg_max(f.path, CASE WHEN {_ROLE_DL} THEN f.file_name END) AS dl_path,
            max(CASE WHEN {_ROLE_DL} THEN f.file_name END) AS dl_name
-    FROM units u LEFT JOIN landing_files f USING (delivery_id)
+    FROM units u LEFT JOIN unit_files f ON f.delivery_id = u.delivery_id AND f.run_stamp = u.run_stamp
     GROUP BY u.delivery_id, u.run_stamp),
 judged AS (
     SELECT p.*, coalesce(cu.invalid_lines, 0) AS ul_invalid, coalesce(cu.n_records, 0) AS ul_valid,
@@ -50,12 +65,22 @@ status AS (
                 END AS reason
     FROM judged)"""
 
-DELIVERY_STATUS_SQL = f"""WITH {STATUS_CTE}
+
+STATUS_CTE = status_cte(DAILY_UNITS)
+
+
+
+def _status_sql(unit_sql: str) -> str:
+    return f"""WITH {status_cte(unit_sql)}
 SELECT delivery_id, run_stamp, file_count, decision, ul_path, dl_path, status, reason,
        CAST(CASE WHEN status = 'archived' OR reason = 'invalid_dl' THEN ul_valid ELSE 0 END AS BIGINT) AS ul_records,
        CAST(CASE WHEN status = 'archived' THEN dl_valid ELSE 0 END AS BIGINT) AS dl_records
 FROM status"""
 
+
+DELIVERY_STATUS_SQL = _status_sql(DAILY_UNITS)
+INGEST_STATUS_SQL = _status_sql(RUN_UNITS)
+
 _VOLUMES = ", ".join(f"sum(MB_USAGE_{h:02d}) AS TOTAL_VOLUME_{h:02d}" for h in range(24))
 
 
@@ -81,7 +106,8 @@ ARCHIVED_DELIVERY_REPORTS_SQL = _delivery_reports("status = 'archived'", "status
 def _raw_lines(status: str) -> str:
     return f"""WITH {STATUS_CTE}
 SELECT s.run_stamp, s.delivery_id, u.path, u.file_name, u.line_no, u.line
-FROM status s JOIN landing_files f USING (delivery_id) JOIN usage_lines u ON u.path = f.path
+FROM status s JOIN unit_files f ON f.delivery_id = s.delivery_id AND f.run_stamp = s.run_stamp
+JOIN usage_lines u ON u.path = f.path
 WHERE s.status = '{status}' AND suffix(f.file_name, '.csv')"""
 
 
