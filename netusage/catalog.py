@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netusage.operators import clusters as KM
 from netusage.operators import curated as K
 from netusage.operators import deliveries as D
 from netusage.operators import lines as L
@@ -212,6 +213,10 @@ def service_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.service_volume_quantiles(_lines(spark, data_dir))
 
 
+def hourly_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return KM.hourly_profile_clusters(_lines(spark, data_dir))
+
+
 # Trends.
 
 
