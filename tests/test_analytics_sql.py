@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, scale_dir
+from support import assert_same_rows, scale_dir
 from netusage import catalog as C
 from netusage.operators import deliveries_sql as DS
 from netusage.operators import quality_sql as QS

@@ -1,6 +1,6 @@
 """k-means clusters: a fixed point checked by brute force."""
 
-from conftest import scale_dir
+from support import scale_dir
 from netusage import catalog as C
 from netusage.operators.clusters import lloyd_fixed_point
 

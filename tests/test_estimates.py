@@ -2,7 +2,7 @@
 
 import math
 
-from conftest import scale_dir
+from support import scale_dir
 from netusage import catalog as C
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, scale_dir
+from support import assert_same_rows, scale_dir
 from netusage import catalog as C
 from netusage.plans import batch_sql as BS
 from netusage.operators import reports_sql as RS

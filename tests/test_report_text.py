@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from conftest import scale_dir
+from support import scale_dir
 from netusage import catalog as C
 from netusage.functions.render import parse_report_line, report_line
 from netusage.schema import report_columns
