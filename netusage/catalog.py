@@ -213,6 +213,10 @@ def service_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.service_volume_quantiles(_lines(spark, data_dir))
 
 
+def unattributed_usage_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.unattributed_usage_share(_lines(spark, data_dir))
+
+
 def hourly_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return KM.hourly_profile_clusters(_lines(spark, data_dir))
 

@@ -123,3 +123,33 @@ def service_volume_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFr
         F.get("q", 1).alias("p90_volume"),
         F.get("q", 2).alias("p99_volume"),
     )
+
+
+# The id that stands for usage not attributed to any subscriber line.
+UNATTRIBUTED_ID = "N0000000000"
+
+
+def unattributed_usage_share(lines: DataFrame) -> DataFrame:
+    """Records and volume of the unattributed id per direction and raw date.
+
+    ``record_share`` and ``volume_share`` are its part of the day's records
+    and volume; the volume share is null when the day's volume is 0.
+    """
+    records = service_records(lines)
+    hot = F.col("service") == UNATTRIBUTED_ID
+    agg = records.groupBy("direction", "USAGE_DATE").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(hot, F.lit(1))).alias("unattributed_records"),
+        F.sum("volume").alias("total_volume"),
+        F.coalesce(F.sum(F.when(hot, F.col("volume"))), F.lit(0.0)).alias("unattributed_volume"),
+    )
+    return agg.select(
+        "direction",
+        "USAGE_DATE",
+        "records",
+        "unattributed_records",
+        (F.col("unattributed_records") / F.col("records")).alias("record_share"),
+        "total_volume",
+        "unattributed_volume",
+        F.when(F.col("total_volume") != 0, F.col("unattributed_volume") / F.col("total_volume")).alias("volume_share"),
+    )

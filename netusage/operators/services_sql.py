@@ -89,3 +89,13 @@ FROM m GROUP BY GROUPING SETS ((direction, month), (direction))"""
 DAILY_SPEED_MEDIAN_SQL = f"""WITH {SERVICE_RECORDS_CTE}
 SELECT direction, USAGE_DATE, median(PEAK_KBPS) AS PEAK_MEDIAN_SPEED, median(OFFPEAK_KBPS) AS OFFPEAK_MEDIAN_SPEED
 FROM svc GROUP BY ALL"""
+
+UNATTRIBUTED_SHARE_SQL = f"""WITH {SERVICE_RECORDS_CTE}
+SELECT direction, USAGE_DATE, count(*) AS records,
+       count(*) FILTER (WHERE service = 'N0000000000') AS unattributed_records,
+       count(*) FILTER (WHERE service = 'N0000000000') / count(*) AS record_share,
+       sum(volume) AS total_volume,
+       coalesce(sum(volume) FILTER (WHERE service = 'N0000000000'), 0.0) AS unattributed_volume,
+       CASE WHEN sum(volume) <> 0
+            THEN coalesce(sum(volume) FILTER (WHERE service = 'N0000000000'), 0.0) / sum(volume) END AS volume_share
+FROM svc GROUP BY ALL"""

@@ -39,6 +39,7 @@ CASES = [
     (C.rolling_7day_volume, SS.ROLLING_7DAY_SQL),
     (C.monthly_usage_summary, SS.MONTHLY_SUMMARY_SQL),
     (C.daily_speed_median, SS.DAILY_SPEED_MEDIAN_SQL),
+    (C.unattributed_usage_share, SS.UNATTRIBUTED_SHARE_SQL),
 ]
 
 
