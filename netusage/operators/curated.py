@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from netusage.functions.dates import usage_day
 from netusage.functions.services import normalized_service
 from netusage.functions.fields import is_valid_line
 from netusage.operators.lines import data_lines, to_records
-from netusage.operators.quality import resent_files
+from netusage.operators.quality import repeated_usage_lines, resent_files
 from netusage.operators.services import service_records
 from netusage.schema import HOUR_COLUMNS
 
@@ -46,13 +45,23 @@ def clean_usage_records(slots: DataFrame, files: DataFrame, lines: DataFrame) ->
     of a line repeated within a file only its first occurrence stays.  Ids
     are normalized, dates read as calendar days and the hours kept as an
     array.
+
+    Repeats are found by an aggregation on (path, line), which combines on
+    the map side however often one line repeats; the later copies are then
+    removed by an anti join that adaptive execution broadcasts when the set
+    of repeats is small.
     """
     resent = resent_files(slots, files, lines).where(F.col("path") != F.col("original_path")).select("path")
     data = data_lines(lines).join(resent, "path", "left_anti")
-    first = Window.partitionBy("path", "line")
-    distinct_lines = data.withColumn("first_line_no", F.min("line_no").over(first)).where(
-        F.col("line_no") == F.col("first_line_no")
+    repeats = repeated_usage_lines(lines).select(
+        F.col("path").alias("r_path"), F.col("line").alias("r_line"), "first_line_no"
+    )
+    later_copy = (
+        (F.col("path") == F.col("r_path"))
+        & (F.col("line") == F.col("r_line"))
+        & (F.col("line_no") > F.col("first_line_no"))
     )
+    distinct_lines = data.join(repeats, later_copy, "left_anti")
     valid = distinct_lines.where(is_valid_line(F.col("line"), F.col("direction")))
     records = to_records(valid)
     with_feed = records.join(file_feeds(slots, files).select("path", "feed_id"), "path")

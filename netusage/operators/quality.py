@@ -18,8 +18,17 @@ from netusage.operators.lines import data_lines, usage_records
 
 
 def repeated_usage_lines(lines: DataFrame) -> DataFrame:
-    """Data lines whose exact text occurs two or more times in one file."""
-    grouped = data_lines(lines).groupBy("path", "line").agg(
+    """Data lines whose exact text occurs two or more times in one file.
+
+    A first aggregation counts a 64-bit hash of (path, line), so only eight
+    bytes per distinct line and task cross the shuffle instead of the text.
+    Only lines whose hash occurs twice or more are then grouped by their
+    exact text, which settles hash collisions; when those candidates are
+    few, adaptive execution broadcasts them and the lines are not shuffled.
+    """
+    data = data_lines(lines).select("path", "line_no", "line").withColumn("k", F.xxhash64("path", "line"))
+    candidates = data.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("k")
+    grouped = data.join(candidates, "k", "left_semi").groupBy("path", "line").agg(
         F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line_no")
     )
     return grouped.where(F.col("occurrences") >= 2)
@@ -104,16 +113,12 @@ def resent_files(slots: DataFrame, files: DataFrame, lines: DataFrame) -> DataFr
         "path", "delivery_id", "file_name", "modified_at", "feed_id"
     )
     keyed = meta.join(prints, "path")
-    group = Window.partitionBy("feed_id", "file_name", "n_lines", "n_chars", "fp1", "fp2")
-    first = F.min_by(F.col("path"), F.struct(F.col("modified_at"), F.col("path")))
-    out = keyed.select(
-        "path",
-        "delivery_id",
-        "file_name",
-        F.count(F.lit(1)).over(group).alias("copies"),
-        first.over(group).alias("original_path"),
-    )
-    return out.where(F.col("copies") >= 2)
+    content = ["feed_id", "file_name", "n_lines", "n_chars", "fp1", "fp2"]
+    groups = keyed.groupBy(*content).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by(F.col("path"), F.struct(F.col("modified_at"), F.col("path"))).alias("original_path"),
+    ).where(F.col("copies") >= 2)
+    return keyed.join(groups, content).select("path", "delivery_id", "file_name", "copies", "original_path")
 
 
 def service_id_variants(lines: DataFrame) -> DataFrame:
