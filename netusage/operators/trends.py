@@ -115,11 +115,26 @@ def monthly_usage_summary(lines: DataFrame) -> DataFrame:
 
 
 def daily_speed_median(lines: DataFrame) -> DataFrame:
-    """Exact median peak and off-peak speed per direction and raw date."""
+    """Exact median peak and off-peak speed per direction and raw date.
+
+    Both speeds go through one scan: each record contributes a (measure,
+    value) pair per speed, and the medians are taken per measure.
+    """
     records = usage_records(lines)
-    peak = exact_median(records, GROUP, "PEAK_KBPS").withColumnRenamed("median", "PEAK_MEDIAN_SPEED")
-    offpeak = exact_median(records, GROUP, "OFFPEAK_KBPS").withColumnRenamed("median", "OFFPEAK_MEDIAN_SPEED")
-    return peak.join(offpeak, GROUP).select(*GROUP, "PEAK_MEDIAN_SPEED", "OFFPEAK_MEDIAN_SPEED")
+    pairs = records.select(
+        *GROUP,
+        F.inline(
+            F.array(
+                F.struct(F.lit("PEAK").alias("measure"), F.col("PEAK_KBPS").alias("value")),
+                F.struct(F.lit("OFFPEAK").alias("measure"), F.col("OFFPEAK_KBPS").alias("value")),
+            )
+        ),
+    )
+    medians = exact_median(pairs, [*GROUP, "measure"], "value")
+    return medians.groupBy(*GROUP).agg(
+        F.max(F.when(F.col("measure") == "PEAK", F.col("median"))).alias("PEAK_MEDIAN_SPEED"),
+        F.max(F.when(F.col("measure") == "OFFPEAK", F.col("median"))).alias("OFFPEAK_MEDIAN_SPEED"),
+    )
 
 
 def exact_median(records: DataFrame, keys: list, value: str) -> DataFrame:
