@@ -56,6 +56,36 @@ def _is_checked(index: Column, direction: Column) -> Column:
     )
 
 
+# Characters of checked fields that Spark's double cast and the numeric
+# grammar judge alike: on text made only of these, a field is numeric exactly
+# when it casts.
+PLAIN_CHARS = "0123456789.eE+- \t\r,"
+
+
+def checked_text(line: Column, direction: Column) -> Column:
+    """The checked fields of a 33-field line, comma-joined (fields 7 to 32
+    for UL; 5, 6 and 9 to 32 for DL)."""
+    dl_speeds = F.substring_index(F.substring_index(line, ",", 7), ",", -2)
+    return F.when(direction == F.lit(UL), F.substring_index(line, ",", -26)).otherwise(
+        F.concat(dl_speeds, F.lit(","), F.substring_index(line, ",", -24))
+    )
+
+
+def is_valid_parsed(line: Column, direction: Column, n_fields: Column, casts: list[Column]) -> Column:
+    """The row contract, given the line's field count and its 26 checked
+    fields already cast (null where a cast failed).
+
+    Lines of exactly 33 fields whose checked fields use only plain number
+    characters are settled by the casts; only other lines (signs spelled
+    out as words, nan, inf, junk, surplus fields) pay for the full pattern.
+    """
+    all_cast = F.lit(True)
+    for cast in casts:
+        all_cast = all_cast & cast.isNotNull()
+    plain = (n_fields == MIN_FIELDS) & (F.translate(checked_text(line, direction), PLAIN_CHARS, "") == F.lit(""))
+    return F.when(n_fields < MIN_FIELDS, F.lit(False)).when(plain, all_cast).otherwise(is_valid_line(line, direction))
+
+
 def bad_field(line: Column, direction: Column) -> Column:
     """Lowest checked field index that is not numeric.
 

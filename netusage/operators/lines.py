@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netusage.functions.fields import bad_field, field_count, is_valid_line, split_fields, to_double
+from netusage.functions.fields import (
+    bad_field,
+    field_count,
+    is_valid_line,
+    is_valid_parsed,
+    split_fields,
+    to_double,
+)
 from netusage.functions.names import is_csv, routing_direction
 from netusage.schema import (
     DL,
@@ -135,3 +142,46 @@ def parse_upload(lines: DataFrame) -> DataFrame:
 
 def parse_download(lines: DataFrame) -> DataFrame:
     return parse_direction(lines, DL)
+
+
+def report_rows(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data lines as report input: parsed values and a ``valid`` flag.
+
+    Unlike :func:`to_records` nothing is filtered: aggregates skip invalid
+    rows themselves.  A filter would be pushed below the parsing and make
+    Spark cast every field twice, once to check the line and once to keep
+    the value; here each field is cast once and the check reuses the casts.
+    ``data`` needs ``line`` and ``direction``.
+    """
+    fields = split_fields(F.col("line"))
+    direction = F.col("direction")
+    ul = direction == F.lit(UL)
+    peak = F.when(ul, _field(fields, SPEED_FIELDS[UL][0])).otherwise(_field(fields, SPEED_FIELDS[DL][0]))
+    offpeak = F.when(ul, _field(fields, SPEED_FIELDS[UL][1])).otherwise(_field(fields, SPEED_FIELDS[DL][1]))
+    raw = ["_peak", "_offpeak", *[f"_{c}" for c in HOUR_COLUMNS]]
+    parsed = data.select(
+        *keep,
+        "direction",
+        "line",
+        F.size(fields).alias("_n"),
+        _field(fields, USAGE_DATE_FIELD).alias("USAGE_DATE"),
+        peak.try_cast("double").alias("_peak"),
+        offpeak.try_cast("double").alias("_offpeak"),
+        *[_field(fields, FIRST_HOUR_FIELD + h).try_cast("double").alias(f"_{HOUR_COLUMNS[h]}") for h in HOURS],
+    )
+    valid = is_valid_parsed(F.col("line"), direction, F.col("_n"), [F.col(c) for c in raw])
+    nan = F.lit(float("nan"))
+    return parsed.select(
+        *keep,
+        "direction",
+        "USAGE_DATE",
+        valid.alias("valid"),
+        F.coalesce(F.col("_peak"), nan).alias("PEAK_KBPS"),
+        F.coalesce(F.col("_offpeak"), nan).alias("OFFPEAK_KBPS"),
+        *[F.coalesce(F.col(f"_{c}"), nan).alias(c) for c in HOUR_COLUMNS],
+    )
+
+
+def usage_report_rows(lines: DataFrame) -> DataFrame:
+    """Report input of every data line of both directions."""
+    return report_rows(data_lines(lines))

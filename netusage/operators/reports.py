@@ -1,10 +1,12 @@
 """The daily report: per usage date, record count, speed statistics and
 hourly volumes, and the narrower aggregates it is made of.
 
-All of them are one ``groupBy().agg()`` over records keyed by the raw
-``USAGE_DATE`` text, so Spark aggregates partially on the map side and
-shuffles one row per key per task.  NaN sorts above every number in
-``min``/``max`` and propagates through ``avg``/``sum``.
+All of them are one ``groupBy().agg()`` keyed by the raw ``USAGE_DATE``
+text, so Spark aggregates partially on the map side and shuffles one row
+per key per task.  The input is every data line with its parsed values and
+a ``valid`` flag; the aggregates skip invalid lines and keys without a
+valid line are dropped, so each field is parsed once.  NaN sorts above
+every number in ``min``/``max`` and propagates through ``avg``/``sum``.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from netusage.functions.dates import usage_day
-from netusage.operators.lines import usage_records
+from netusage.operators.lines import data_lines, report_rows, usage_report_rows
 from netusage.schema import (
     GENERIC_REPORT_COLUMNS,
     HOUR_COLUMNS,
@@ -26,66 +28,80 @@ from netusage.schema import (
 )
 
 GROUP = ["direction", "USAGE_DATE"]
+VALID = "_valid_records"
+
+
+def _valid(column: str) -> Column:
+    return F.when(F.col("valid"), F.col(column))
 
 
 def count_expr() -> Column:
-    return F.count(F.lit(1)).alias("TOTAL_CUSTOMERS")
+    return F.count(F.when(F.col("valid"), F.lit(1))).alias("TOTAL_CUSTOMERS")
 
 
 def speed_avg_exprs() -> list[Column]:
-    return [F.avg("PEAK_KBPS").alias("PEAK_AVG_SPEED"), F.avg("OFFPEAK_KBPS").alias("OFFPEAK_AVG_SPEED")]
+    return [F.avg(_valid("PEAK_KBPS")).alias("PEAK_AVG_SPEED"), F.avg(_valid("OFFPEAK_KBPS")).alias("OFFPEAK_AVG_SPEED")]
 
 
 def speed_min_exprs() -> list[Column]:
-    return [F.min("PEAK_KBPS").alias("PEAK_MIN_SPEED"), F.min("OFFPEAK_KBPS").alias("OFFPEAK_MIN_SPEED")]
+    return [F.min(_valid("PEAK_KBPS")).alias("PEAK_MIN_SPEED"), F.min(_valid("OFFPEAK_KBPS")).alias("OFFPEAK_MIN_SPEED")]
 
 
 def speed_max_exprs() -> list[Column]:
-    return [F.max("PEAK_KBPS").alias("PEAK_MAX_SPEED"), F.max("OFFPEAK_KBPS").alias("OFFPEAK_MAX_SPEED")]
+    return [F.max(_valid("PEAK_KBPS")).alias("PEAK_MAX_SPEED"), F.max(_valid("OFFPEAK_KBPS")).alias("OFFPEAK_MAX_SPEED")]
 
 
 def volume_exprs() -> list[Column]:
-    return [F.sum(HOUR_COLUMNS[h]).alias(VOLUME_COLUMNS[h]) for h in HOURS]
+    return [F.sum(_valid(HOUR_COLUMNS[h])).alias(VOLUME_COLUMNS[h]) for h in HOURS]
 
 
 def report_exprs() -> list[Column]:
-    """All 31 report aggregates with direction-free names."""
+    """All 31 report aggregates with direction-free names, over valid rows."""
     return [count_expr(), *speed_avg_exprs(), *speed_min_exprs(), *speed_max_exprs(), *volume_exprs()]
 
 
-def aggregate_report(records: DataFrame, keys: list) -> DataFrame:
-    """The 31 report aggregates per key, in report column order."""
-    return records.groupBy(*keys).agg(*report_exprs()).select(*keys, *GENERIC_REPORT_COLUMNS[1:])
+def valid_groups(rows: DataFrame, keys: list, exprs: list[Column]) -> DataFrame:
+    """Aggregates per key over valid rows; keys with no valid row are dropped."""
+    kept = rows.groupBy(*keys).agg(F.count(F.when(F.col("valid"), F.lit(1))).alias(VALID), *exprs)
+    return kept.where(F.col(VALID) > 0).drop(VALID)
+
+
+def aggregate_report(rows: DataFrame, keys: list) -> DataFrame:
+    """The 31 report aggregates per key, in report column order.
+
+    ``rows`` come from :func:`netusage.operators.lines.report_rows`.
+    """
+    return valid_groups(rows, keys, report_exprs()).select(*keys, *GENERIC_REPORT_COLUMNS[1:])
 
 
 def group_by_usage_date(lines: DataFrame) -> DataFrame:
     """The distinct (direction, raw usage date) groups of valid records."""
-    return usage_records(lines).select(*GROUP).distinct()
+    return valid_groups(usage_report_rows(lines), GROUP, [])
 
 
 def daily_customer_count(lines: DataFrame) -> DataFrame:
-    return usage_records(lines).groupBy(*GROUP).agg(count_expr())
+    return valid_groups(usage_report_rows(lines), GROUP, [count_expr()])
 
 
 def daily_speed_avg(lines: DataFrame) -> DataFrame:
-    return usage_records(lines).groupBy(*GROUP).agg(*speed_avg_exprs())
+    return valid_groups(usage_report_rows(lines), GROUP, speed_avg_exprs())
 
 
 def daily_speed_min(lines: DataFrame) -> DataFrame:
-    return usage_records(lines).groupBy(*GROUP).agg(*speed_min_exprs())
+    return valid_groups(usage_report_rows(lines), GROUP, speed_min_exprs())
 
 
 def daily_speed_max(lines: DataFrame) -> DataFrame:
-    return usage_records(lines).groupBy(*GROUP).agg(*speed_max_exprs())
+    return valid_groups(usage_report_rows(lines), GROUP, speed_max_exprs())
 
 
 def daily_hourly_volume(lines: DataFrame) -> DataFrame:
-    return usage_records(lines).groupBy(*GROUP).agg(*volume_exprs())
+    return valid_groups(usage_report_rows(lines), GROUP, volume_exprs())
 
 
 def daily_usage_report(lines: DataFrame) -> DataFrame:
     """Both directions' daily reports keyed by direction and raw date."""
-    return aggregate_report(usage_records(lines), GROUP)
+    return aggregate_report(usage_report_rows(lines), GROUP)
 
 
 def name_for_direction(report: DataFrame, direction: str) -> DataFrame:
@@ -96,8 +112,8 @@ def name_for_direction(report: DataFrame, direction: str) -> DataFrame:
 
 def direction_report(lines: DataFrame, direction: str) -> DataFrame:
     """One direction's daily report with that direction's column names."""
-    records = usage_records(lines).where(F.col("direction") == direction)
-    report = aggregate_report(records, ["USAGE_DATE"])
+    rows = report_rows(data_lines(lines).where(F.col("direction") == direction))
+    report = aggregate_report(rows, ["USAGE_DATE"])
     return name_for_direction(report, direction).select(*report_columns(direction))
 
 
@@ -112,8 +128,8 @@ def daily_download_report(lines: DataFrame) -> DataFrame:
 
 def calendar_daily_report(lines: DataFrame) -> DataFrame:
     """The report keyed by calendar day, so 5/1/2024 and 05/01/2024 merge."""
-    records = usage_records(lines).withColumn("usage_day", usage_day(F.col("USAGE_DATE")))
-    return aggregate_report(records, ["direction", "usage_day"])
+    rows = usage_report_rows(lines).withColumn("usage_day", usage_day(F.col("USAGE_DATE")))
+    return aggregate_report(rows, ["direction", "usage_day"])
 
 
 def preview_report(lines: DataFrame, rows: int = 20) -> DataFrame:

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netusage.operators.lines import to_records, valid_lines
+from netusage.operators.lines import data_lines, report_rows
 from netusage.operators.reports import aggregate_report
 from netusage.plans.batch import REPORT_KEYS, read_raw_lines
 
 
 def rebuild_reports(archive: DataFrame) -> DataFrame:
     """Per delivery, run, direction and raw date: the daily report."""
-    records = to_records(valid_lines(archive), keep=("delivery_id", "run_stamp", "direction"))
-    return aggregate_report(records, REPORT_KEYS)
+    rows = report_rows(data_lines(archive), keep=("delivery_id", "run_stamp"))
+    return aggregate_report(rows, REPORT_KEYS)
 
 
 def rebuild_reports_from_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

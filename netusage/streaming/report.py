@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netusage.operators.lines import usage_records
+from netusage.operators.lines import usage_report_rows
 from netusage.operators.reports import aggregate_report
 
 LINES_SCHEMA = "path string, file_name string, line_no bigint, line string"
@@ -37,7 +37,7 @@ def streaming_daily_report(
     reader = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    report = aggregate_report(usage_records(reader.parquet(lines_dir)), ["direction", "USAGE_DATE"])
+    report = aggregate_report(usage_report_rows(reader.parquet(lines_dir)), ["direction", "USAGE_DATE"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_dir)

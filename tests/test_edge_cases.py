@@ -40,8 +40,11 @@ def one_file(spark, direction, data, name=None):
 
 
 def valid_of(spark, direction, line):
-    df = L.with_validity(one_file(spark, direction, [line]))
-    return df.select("is_valid").first()[0]
+    lines = one_file(spark, direction, [line])
+    by_pattern = L.with_validity(lines).select("is_valid").first()[0]
+    by_casts = L.usage_report_rows(lines).select("valid").first()[0]
+    assert by_pattern is by_casts
+    return by_pattern
 
 
 ROW_CASES = [
