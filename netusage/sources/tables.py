@@ -17,6 +17,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that Spark splits into fewer partitions than it has cores.
+
+    A lines table written as one file with one row group is read by a single
+    task, and all parsing would run there.  Such a scan is redistributed
+    round-robin so the parsing uses every core.  A large table is read in
+    far more partitions than cores and is returned unchanged: no shuffle is
+    added at scale.  Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class Landing:
     """Lazily read handles on the three landing tables."""
@@ -34,4 +49,4 @@ class Landing:
 
     @property
     def lines(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "usage_lines")
+        return spread_small_scan(read_table(self.spark, self.data_dir, "usage_lines"))
