@@ -137,30 +137,46 @@ def daily_speed_median(lines: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(records: DataFrame, keys: list, value: str) -> DataFrame:
+def exact_median(records: DataFrame, keys: list, value: str, partitions: int | None = None) -> DataFrame:
     """Exact median of a column per key, NaN sorting as the largest value.
 
-    Values are first counted per (key, value), so a group is reduced to its
-    distinct values before anything is sorted.  A window then accumulates the
-    counts in value order and picks the one or two middle values.
+    Values are first counted per (key, value), so repeats collapse on the
+    map side.  The counted values are then range-partitioned by (key,
+    value), which spreads even a key holding most rows over many tasks in
+    value order.  Ranks come from a distributed prefix sum: running counts
+    within each partition, plus the counts of the key in earlier partitions,
+    taken from a table with one row per (partition, key).  No task ever
+    holds a whole group.
     """
+    spark = records.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = records.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = counts.repartitionByRange(parts, *keys, "v").withColumn("pid", F.spark_partition_id())
+    within = Window.partitionBy("pid", *keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("local_through", F.sum("c").over(within))
+    blocks = local.groupBy("pid", *keys).agg(F.sum("c").alias("block"))
+    earlier = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    ranked = counts.select(
+    offsets = blocks.select(
+        "pid",
+        *keys,
+        F.coalesce(F.sum("block").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("block").over(whole).alias("n"),
+    )
+    ranked = local.join(offsets, ["pid", *keys]).select(
         *keys,
         "v",
-        (F.sum("c").over(ordered) - F.col("c")).alias("before"),
-        F.sum("c").over(ordered).alias("through"),
-        F.sum("c").over(whole).alias("n"),
+        (F.col("offset") + F.col("local_through") - F.col("c")).alias("before"),
+        (F.col("offset") + F.col("local_through")).alias("through"),
+        "n",
     )
     low = F.floor((F.col("n") - 1) / 2) + 1
     high = F.floor(F.col("n") / 2) + 1
     hits_low = (F.col("before") < low) & (low <= F.col("through"))
     hits_high = (F.col("before") < high) & (high <= F.col("through"))
     picked = ranked.where(hits_low | hits_high).groupBy(*keys).agg(
-        F.first(F.when(hits_low, F.col("v")), ignorenulls=True).alias("lo"),
-        F.first(F.when(hits_high, F.col("v")), ignorenulls=True).alias("hi"),
+        F.max(F.when(hits_low, F.col("v"))).alias("lo"),
+        F.max(F.when(hits_high, F.col("v"))).alias("hi"),
     )
     middle = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise((F.col("lo") + F.col("hi")) / 2)
     return picked.select(*keys, middle.alias("median"))

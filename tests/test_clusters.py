@@ -37,3 +37,28 @@ def test_empty_cluster_is_reseeded(spark):
     result = [(r.SERVICE_ID, r.cluster, r.distance) for r in out.collect()]
     assert {c for _, c, _ in result} == {0, 1, 2}
     _check_fixed_point(result, dict(rows), 3)
+
+
+def test_exact_median_with_one_hot_group(spark):
+    # Made-up values: one key holds most rows, with repeats, a NaN and even and odd counts.
+    import random
+
+    from netusage.operators.trends import exact_median
+
+    random.seed(3)
+    rows = [("hot", float(random.randint(0, 500))) for _ in range(3001)]
+    rows += [("even", 1.0), ("even", 4.0), ("even", 2.0), ("even", 10.0)]
+    rows += [("nan", 1.0), ("nan", float("nan")), ("nan", 2.0)]
+    rows += [("nan_mid", 1.0), ("nan_mid", float("nan"))]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r.k: r.median for r in exact_median(df, ["k"], "x", partitions=16).collect()}
+
+    def median(values):
+        ordered = sorted(values, key=lambda v: (v != v, v))
+        n = len(ordered)
+        a, b = ordered[(n - 1) // 2], ordered[n // 2]
+        return a if (a == b or (a != a and b != b)) else (a + b) / 2
+
+    for key in ("hot", "even", "nan", "nan_mid"):
+        want = median([x for k, x in rows if k == key])
+        assert got[key] == want or (got[key] != got[key] and want != want), (key, got[key], want)
