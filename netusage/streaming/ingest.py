@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netusage.functions.dates import next_run_at, utc_stamp
-from netusage.plans.batch import _write_partitioned, file_checks, judge_units, read_status, write_outputs
+from netusage.plans.batch import write_partitioned, file_checks, judge_units, read_status, write_outputs
 
 NOTICE_SCHEMA = "path string, delivery_id string, file_name string, length bigint, modified_at timestamp"
 LOG_SCHEMA = "path string, delivery_id string, file_name string, run_stamp string, batch_id bigint"
@@ -38,7 +38,7 @@ def process_notices(batch: DataFrame, batch_id: int, lines: DataFrame, output_di
         utc_stamp(next_run_at(F.col("modified_at"), spark), spark).alias("run_stamp"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
-    _write_partitioned(assigned, f"{output_dir}/file_log", ["batch_id"])
+    write_partitioned(assigned, f"{output_dir}/file_log", ["batch_id"])
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{output_dir}/file_log")
     stamps = [r.run_stamp for r in log.where(F.col("batch_id") == batch_id).select("run_stamp").distinct().collect()]
     if not stamps:
