@@ -17,7 +17,8 @@ from netusage.functions.services import normalized_service
 from netusage.functions.fields import is_valid_line
 from netusage.operators.lines import data_lines, to_records
 from netusage.operators.quality import repeated_usage_lines, resent_files
-from netusage.operators.services import service_records
+from netusage.operators.reports import valid_groups
+from netusage.operators.services import service_rows, valid, valid_count
 from netusage.schema import HOUR_COLUMNS
 
 
@@ -28,13 +29,17 @@ def file_feeds(slots: DataFrame, files: DataFrame) -> DataFrame:
 
 def feed_daily_report(slots: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per feed, direction and raw date: records, services, volume, mean peak."""
-    records = service_records(lines).select("path", "direction", "USAGE_DATE", "service", "volume", "PEAK_KBPS")
-    with_feed = records.join(file_feeds(slots, files).select("path", "feed_id"), "path")
-    return with_feed.groupBy("feed_id", "direction", "USAGE_DATE").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("service").alias("services"),
-        F.sum("volume").alias("total_volume"),
-        F.avg("PEAK_KBPS").alias("peak_avg_speed"),
+    rows = service_rows(lines).select("path", "direction", "USAGE_DATE", "valid", "service", "volume", "PEAK_KBPS")
+    with_feed = rows.join(file_feeds(slots, files).select("path", "feed_id"), "path")
+    return valid_groups(
+        with_feed,
+        ["feed_id", "direction", "USAGE_DATE"],
+        [
+            valid_count("records"),
+            F.count_distinct(valid("service")).alias("services"),
+            F.sum(valid("volume")).alias("total_volume"),
+            F.avg(valid("PEAK_KBPS")).alias("peak_avg_speed"),
+        ],
     )
 
 

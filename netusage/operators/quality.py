@@ -13,8 +13,9 @@ from pyspark.sql.window import Window
 from netusage.functions.dates import is_standard_date, usage_day
 from netusage.functions.fields import field_count, is_valid_line, split_fields
 from netusage.functions.names import is_csv, name_date, routing_direction
-from netusage.functions.services import normalized_service
-from netusage.operators.lines import data_lines, usage_records
+from netusage.operators.lines import data_lines
+from netusage.operators.reports import valid_groups
+from netusage.operators.services import service_rows
 
 
 def repeated_usage_lines(lines: DataFrame) -> DataFrame:
@@ -123,10 +124,8 @@ def resent_files(slots: DataFrame, files: DataFrame, lines: DataFrame) -> DataFr
 
 def service_id_variants(lines: DataFrame) -> DataFrame:
     """Services written in more than one raw form, with records per form."""
-    records = usage_records(lines).select(
-        normalized_service(F.col("SERVICE_ID")).alias("service"), F.col("SERVICE_ID").alias("raw_id")
-    ).where(F.col("service").isNotNull())
-    forms = records.groupBy("service", "raw_id").agg(F.count(F.lit(1)).alias("records"))
+    rows = service_rows(lines).where(F.col("service").isNotNull()).withColumnRenamed("SERVICE_ID", "raw_id")
+    forms = valid_groups(rows, ["service", "raw_id"], [F.count(F.when(F.col("valid"), F.lit(1))).alias("records")])
     per_service = Window.partitionBy("service")
     counted = forms.withColumn("forms", F.count(F.lit(1)).over(per_service))
     return counted.where(F.col("forms") >= 2).select(F.col("service").alias("SERVICE_ID"), "raw_id", "records")

@@ -15,7 +15,8 @@ from pyspark.sql.window import Window
 
 from netusage.functions.dates import usage_day
 from netusage.functions.services import normalized_service
-from netusage.operators.lines import usage_records
+from netusage.operators.lines import data_lines, report_rows, usage_records
+from netusage.operators.reports import valid_groups
 from netusage.schema import HOUR_COLUMNS, UL, DL
 
 
@@ -34,25 +35,48 @@ def service_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def service_rows(lines: DataFrame) -> DataFrame:
+    """Every data line with its parsed values, service, volume and ``valid``.
+
+    The aggregates below skip invalid rows themselves instead of filtering
+    first, for the reason given in :func:`netusage.operators.lines.report_rows`;
+    groups without a valid row are dropped.
+    """
+    data = data_lines(lines).withColumn("SERVICE_ID", F.substring_index(F.col("line"), ",", 1))
+    rows = report_rows(data, keep=("path", "SERVICE_ID"))
+    return rows.withColumn("service", normalized_service(F.col("SERVICE_ID"))).withColumn("volume", record_volume())
+
+
+def valid(column: str | Column) -> Column:
+    """The column's value on valid rows, null on invalid ones."""
+    return F.when(F.col("valid"), F.col(column) if isinstance(column, str) else column)
+
+
+def valid_count(name: str) -> Column:
+    return F.count(F.when(F.col("valid"), F.lit(1))).alias(name)
+
+
 def daily_distinct_services(lines: DataFrame) -> DataFrame:
-    records = service_records(lines)
-    return records.groupBy("direction", "USAGE_DATE").agg(F.count_distinct("service").alias("services"))
+    rows = service_rows(lines)
+    return valid_groups(rows, ["direction", "USAGE_DATE"], [F.count_distinct(valid("service")).alias("services")])
 
 
 def approx_daily_distinct_services(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct services; mergeable, so no distinct shuffle."""
-    records = service_records(lines)
-    return records.groupBy("direction", "USAGE_DATE").agg(
-        F.approx_count_distinct("service", rsd).cast("bigint").alias("services_estimate")
-    )
+    rows = service_rows(lines)
+    estimate = F.approx_count_distinct(valid("service"), rsd).cast("bigint").alias("services_estimate")
+    return valid_groups(rows, ["direction", "USAGE_DATE"], [estimate])
 
 
 def service_daily_volume(lines: DataFrame) -> DataFrame:
     """Per service, direction and raw date: records and total volume."""
-    records = service_records(lines).where(F.col("service").isNotNull())
-    return records.groupBy("direction", "USAGE_DATE", F.col("service").alias("SERVICE_ID")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum("volume").alias("total_volume")
+    rows = service_rows(lines).where(F.col("service").isNotNull()).withColumnRenamed("service", "service_key")
+    out = valid_groups(
+        rows,
+        ["direction", "USAGE_DATE", "service_key"],
+        [valid_count("records"), F.sum(valid("volume")).alias("total_volume")],
     )
+    return out.select("direction", "USAGE_DATE", F.col("service_key").alias("SERVICE_ID"), "records", "total_volume")
 
 
 def top_services_by_volume(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -83,26 +107,34 @@ def service_direction_balance(lines: DataFrame) -> DataFrame:
 
 def service_hourly_profile(lines: DataFrame) -> DataFrame:
     """Per direction and service: active raw dates, volume, share per hour."""
-    records = service_records(lines).where(F.col("service").isNotNull())
-    sums = [F.sum(c).alias(c) for c in HOUR_COLUMNS]
-    agg = records.groupBy("direction", F.col("service").alias("SERVICE_ID")).agg(
-        F.count_distinct("USAGE_DATE").alias("days"), F.sum("volume").alias("total_volume"), *sums
+    rows = service_rows(lines).where(F.col("service").isNotNull())
+    sums = [F.sum(valid(c)).alias(c) for c in HOUR_COLUMNS]
+    agg = valid_groups(
+        rows,
+        ["direction", "service"],
+        [F.count_distinct(valid("USAGE_DATE")).alias("days"), F.sum(valid("volume")).alias("total_volume"), *sums],
     )
     hours = F.array(*[F.col(c) for c in HOUR_COLUMNS])
     share = F.when(F.col("total_volume") != 0, F.transform(hours, lambda x: x / F.col("total_volume")))
-    return agg.select("direction", "SERVICE_ID", "days", "total_volume", share.alias("hour_share"))
+    return agg.select(
+        "direction", F.col("service").alias("SERVICE_ID"), "days", "total_volume", share.alias("hour_share")
+    )
 
 
 def service_activity(lines: DataFrame) -> DataFrame:
     """Per service: first and last usage day, active days, records per direction."""
-    records = service_records(lines).where(F.col("service").isNotNull())
-    dated = records.withColumn("usage_day", usage_day(F.col("USAGE_DATE"))).where(F.col("usage_day").isNotNull())
-    return dated.groupBy(F.col("service").alias("SERVICE_ID")).agg(
-        F.min("usage_day").alias("first_day"),
-        F.max("usage_day").alias("last_day"),
-        F.count_distinct("usage_day").alias("active_days"),
-        F.count(F.when(F.col("direction") == UL, F.lit(1))).alias("ul_records"),
-        F.count(F.when(F.col("direction") == DL, F.lit(1))).alias("dl_records"),
+    rows = service_rows(lines).where(F.col("service").isNotNull())
+    dated = rows.withColumn("usage_day", usage_day(F.col("USAGE_DATE")))
+    day = F.when(F.col("valid") & F.col("usage_day").isNotNull(), F.col("usage_day"))
+    agg = dated.groupBy("service").agg(
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.count_distinct(day).alias("active_days"),
+        F.count(F.when(day.isNotNull() & (F.col("direction") == UL), F.lit(1))).alias("ul_records"),
+        F.count(F.when(day.isNotNull() & (F.col("direction") == DL), F.lit(1))).alias("dl_records"),
+    )
+    return agg.where(F.col("first_day").isNotNull()).select(
+        F.col("service").alias("SERVICE_ID"), "first_day", "last_day", "active_days", "ul_records", "dl_records"
     )
 
 
@@ -135,13 +167,17 @@ def unattributed_usage_share(lines: DataFrame) -> DataFrame:
     ``record_share`` and ``volume_share`` are its part of the day's records
     and volume; the volume share is null when the day's volume is 0.
     """
-    records = service_records(lines)
-    hot = F.col("service") == UNATTRIBUTED_ID
-    agg = records.groupBy("direction", "USAGE_DATE").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(hot, F.lit(1))).alias("unattributed_records"),
-        F.sum("volume").alias("total_volume"),
-        F.coalesce(F.sum(F.when(hot, F.col("volume"))), F.lit(0.0)).alias("unattributed_volume"),
+    rows = service_rows(lines)
+    hot = F.col("valid") & (F.col("service") == UNATTRIBUTED_ID)
+    agg = valid_groups(
+        rows,
+        ["direction", "USAGE_DATE"],
+        [
+            valid_count("records"),
+            F.count(F.when(hot, F.lit(1))).alias("unattributed_records"),
+            F.sum(valid("volume")).alias("total_volume"),
+            F.coalesce(F.sum(F.when(hot, F.col("volume"))), F.lit(0.0)).alias("unattributed_volume"),
+        ],
     )
     return agg.select(
         "direction",

@@ -8,8 +8,8 @@ from pyspark.sql.window import Window
 
 from netusage.functions.dates import usage_day
 from netusage.operators.lines import usage_records
-from netusage.operators.reports import daily_usage_report
-from netusage.operators.services import service_records
+from netusage.operators.reports import daily_usage_report, valid_groups
+from netusage.operators.services import service_rows, valid, valid_count
 from netusage.schema import DL, HOUR_COLUMNS, HOURS, UL, VOLUME_COLUMNS
 
 GROUP = ["direction", "USAGE_DATE"]
@@ -17,8 +17,8 @@ GROUP = ["direction", "USAGE_DATE"]
 
 def daily_total_volume(lines: DataFrame) -> DataFrame:
     """Records and the volume over all 24 hours per direction and raw date."""
-    records = service_records(lines)
-    return records.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("records"), F.sum("volume").alias("total_volume"))
+    rows = service_rows(lines)
+    return valid_groups(rows, GROUP, [valid_count("records"), F.sum(valid("volume")).alias("total_volume")])
 
 
 def hourly_volume_long(lines: DataFrame) -> DataFrame:
@@ -60,34 +60,38 @@ def upload_download_ratio(lines: DataFrame) -> DataFrame:
 
 def peak_speed_histogram(lines: DataFrame, band: int = 10_000) -> DataFrame:
     """Records per 10,000 kbit/s band of peak speed; NaN and infinities left out."""
-    records = usage_records(lines)
-    finite = records.where(~F.isnan("PEAK_KBPS") & (F.abs(F.col("PEAK_KBPS")) != float("inf")))
+    rows = service_rows(lines)
+    finite = rows.where(~F.isnan("PEAK_KBPS") & (F.abs(F.col("PEAK_KBPS")) != float("inf")))
     banded = finite.withColumn("band_kbps", (F.floor(F.col("PEAK_KBPS") / band) * band).cast("bigint"))
-    return banded.groupBy(*GROUP, "band_kbps").agg(F.count(F.lit(1)).alias("records"))
+    return valid_groups(banded, [*GROUP, "band_kbps"], [valid_count("records")])
 
 
 def line_outage_counts(lines: DataFrame) -> DataFrame:
     """Records of lines that were down (zero peak speed) or idle (no volume)."""
-    records = usage_records(lines)
+    rows = service_rows(lines)
     idle = F.lit(True)
     for name in HOUR_COLUMNS:
         idle = idle & (F.col(name) == 0)
-    agg = records.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("PEAK_KBPS") == 0, F.lit(1))).alias("down"),
-        F.count(F.when(idle, F.lit(1))).alias("idle"),
+    agg = valid_groups(
+        rows,
+        GROUP,
+        [
+            valid_count("records"),
+            F.count(F.when(F.col("valid") & (F.col("PEAK_KBPS") == 0), F.lit(1))).alias("down"),
+            F.count(F.when(F.col("valid") & idle, F.lit(1))).alias("idle"),
+        ],
     )
     return agg.withColumn("down_share", F.col("down") / F.col("records"))
 
 
-def _calendar_records(lines: DataFrame) -> DataFrame:
-    records = service_records(lines).withColumn("usage_day", usage_day(F.col("USAGE_DATE")))
-    return records.where(F.col("usage_day").isNotNull())
+def _calendar_rows(lines: DataFrame) -> DataFrame:
+    rows = service_rows(lines).withColumn("usage_day", usage_day(F.col("USAGE_DATE")))
+    return rows.where(F.col("usage_day").isNotNull())
 
 
 def rolling_7day_volume(lines: DataFrame) -> DataFrame:
     """Daily volume by calendar day with its trailing seven-day average."""
-    daily = _calendar_records(lines).groupBy("direction", "usage_day").agg(F.sum("volume").alias("day_volume"))
+    daily = valid_groups(_calendar_rows(lines), ["direction", "usage_day"], [F.sum(valid("volume")).alias("day_volume")])
     day_number = F.unix_date(F.col("usage_day"))
     window = Window.partitionBy("direction").orderBy(day_number).rangeBetween(-6, 0)
     return daily.select(
@@ -101,15 +105,15 @@ def rolling_7day_volume(lines: DataFrame) -> DataFrame:
 
 def monthly_usage_summary(lines: DataFrame) -> DataFrame:
     """Per direction and calendar month, plus an all-months row per direction."""
-    records = _calendar_records(lines).withColumn("month", F.date_format("usage_day", "yyyy-MM"))
-    agg = records.rollup("direction", "month").agg(
+    rows = _calendar_rows(lines).withColumn("month", F.date_format("usage_day", "yyyy-MM"))
+    agg = rows.rollup("direction", "month").agg(
         F.grouping_id().alias("level"),
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("service").alias("services"),
-        F.sum("volume").alias("total_volume"),
-        F.avg("PEAK_KBPS").alias("peak_avg_speed"),
+        valid_count("records"),
+        F.count_distinct(valid("service")).alias("services"),
+        F.sum(valid("volume")).alias("total_volume"),
+        F.avg(valid("PEAK_KBPS")).alias("peak_avg_speed"),
     )
-    return agg.where(F.col("level") < 3).select(
+    return agg.where((F.col("level") < 3) & (F.col("records") > 0)).select(
         "direction", "month", "records", "services", "total_volume", "peak_avg_speed"
     )
 
@@ -184,9 +188,9 @@ def exact_median(records: DataFrame, keys: list, value: str, partitions: int | N
 
 def daily_speed_percentiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of peak speed per date."""
-    records = usage_records(lines)
-    q = F.percentile_approx("PEAK_KBPS", [0.05, 0.5, 0.95], accuracy)
-    agg = records.groupBy(*GROUP).agg(q.alias("q"))
+    rows = service_rows(lines)
+    q = F.percentile_approx(valid("PEAK_KBPS"), [0.05, 0.5, 0.95], accuracy)
+    agg = valid_groups(rows, GROUP, [q.alias("q")])
     return agg.select(
         *GROUP,
         F.get("q", 0).alias("PEAK_P05_SPEED"),
