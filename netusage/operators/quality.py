@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from netusage.functions.dates import is_standard_date, usage_day
-from netusage.functions.fields import field_count, is_valid_line, split_fields
+from netusage.functions.fields import field_count, split_fields
 from netusage.functions.names import is_csv, name_date, routing_direction
-from netusage.operators.lines import data_lines
+from netusage.operators.lines import data_lines, report_rows
 from netusage.operators.reports import valid_groups
 from netusage.operators.services import service_rows
 
@@ -68,15 +68,14 @@ def field_count_audit(lines: DataFrame) -> DataFrame:
 
 def file_profile(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per usage CSV file: direction, line counts, invalid lines, usage dates."""
-    csv_lines = lines.where(is_csv(F.col("file_name")))
-    direction = routing_direction(F.col("file_name"))
+    csv_lines = lines.where(is_csv(F.col("file_name"))).withColumn("direction", routing_direction(F.col("file_name")))
+    rows = report_rows(csv_lines, keep=("path", "line_no"))
     is_data = F.col("line_no") >= 1
-    valid = is_valid_line(F.col("line"), direction)
-    date = F.when(is_data & valid, F.get(split_fields(F.col("line")), 1))
-    per_file = csv_lines.groupBy("path").agg(
+    date = F.when(is_data & F.col("valid"), F.col("USAGE_DATE"))
+    per_file = rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(is_data, F.lit(1))).alias("data_lines"),
-        F.count(F.when(is_data & ~valid, F.lit(1))).alias("invalid_lines"),
+        F.count(F.when(is_data & ~F.col("valid"), F.lit(1))).alias("invalid_lines"),
         F.count_distinct(date).alias("usage_dates"),
     )
     csv = files.where(is_csv(F.col("file_name"))).select(
