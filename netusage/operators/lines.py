@@ -29,6 +29,7 @@ from netusage.schema import (
     USAGE_DATE_FIELD,
     speed_columns,
 )
+from netusage.sources.tables import spread_small_scan
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def to_records(valid: DataFrame, keep: tuple[str, ...] = ("path", "line_no", "di
     """
     fields = split_fields(F.col("line"))
     direction = F.col("direction")
-    return valid.select(
+    return spread_small_scan(valid).select(
         *keep,
         _field(fields, SERVICE_ID_FIELD).alias("SERVICE_ID"),
         _field(fields, USAGE_DATE_FIELD).alias("USAGE_DATE"),
@@ -153,6 +154,7 @@ def report_rows(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     the value; here each field is cast once and the check reuses the casts.
     ``data`` needs ``line`` and ``direction``.
     """
+    data = spread_small_scan(data)
     fields = split_fields(F.col("line"))
     direction = F.col("direction")
     ul = direction == F.lit(UL)

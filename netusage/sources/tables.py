@@ -22,10 +22,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     A lines table written as one file with one row group is read by a single
     task, and all parsing would run there.  Such a scan is redistributed
-    round-robin so the parsing uses every core.  A large table is read in
+    round-robin right before parsing so the parsing uses every core; steps
+    that only copy lines skip it.  A large table is read in
     far more partitions than cores and is returned unchanged: no shuffle is
     added at scale.  Filters and column pruning still reach the scan.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -49,4 +52,4 @@ class Landing:
 
     @property
     def lines(self) -> DataFrame:
-        return spread_small_scan(read_table(self.spark, self.data_dir, "usage_lines"))
+        return read_table(self.spark, self.data_dir, "usage_lines")
