@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netusage.functions.dates import next_run_at, utc_stamp
-from netusage.plans.batch import write_partitioned, file_checks, judge_units, read_status, write_outputs
+from netusage.plans.batch import file_checks, judge_units, read_status, write_outputs, write_partitioned
 
 NOTICE_SCHEMA = "path string, delivery_id string, file_name string, length bigint, modified_at timestamp"
 LOG_SCHEMA = "path string, delivery_id string, file_name string, run_stamp string, batch_id bigint"
