@@ -66,3 +66,13 @@ def test_cast_and_grammar_agree_on_plain_characters(spark, texts):
         F.col("x").try_cast("double").isNotNull().alias("cast_ok"), F.col("x").rlike(NUMERIC_FIELD).alias("grammar_ok")
     ).collect()
     assert all(r.cast_ok == r.grammar_ok for r in rows), [(t, r) for t, r in zip(texts, rows) if r.cast_ok != r.grammar_ok]
+
+
+def test_branches_are_disjoint_and_complete(spark):
+    from netusage.operators.lines import branch, route_by_direction
+
+    lines = Landing(spark, scale_dir("odd")).lines
+    ul, dl = branch(lines, "UL"), branch(lines, "DL")
+    assert ul.join(dl, ["path", "line_no"]).count() == 0
+    assert ul.count() + dl.count() == route_by_direction(lines).count()
+    assert {r.direction for r in ul.select("direction").distinct().collect()} == {"UL"}
