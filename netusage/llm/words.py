@@ -54,7 +54,7 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _pieces(folded_at, bounds: np.ndarray):
+def pieces(raw: np.ndarray, bounds: np.ndarray):
     """Ranges of at most PIECE bytes that end where a text or a word ends."""
     at, end = 0, int(bounds[-1])
     while at < end:
@@ -64,7 +64,7 @@ def _pieces(folded_at, bounds: np.ndarray):
             if whole > at:
                 to = whole
             else:
-                gaps = np.flatnonzero(folded_at(at, to) == _SEPARATOR)
+                gaps = np.flatnonzero(_FOLD[raw[at:to]] == _SEPARATOR)
                 to = at + int(gaps[-1]) + 1 if len(gaps) else to
         yield at, to
         at = to
@@ -77,7 +77,7 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     """
     raw, bounds = text_bytes(texts)
     hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for lo, hi in _pieces(lambda a, b: _FOLD[raw[a:b]], bounds):
+    for lo, hi in pieces(raw, bounds):
         folded = _FOLD[raw[lo:hi]]
         word = np.zeros(hi - lo + 2, bool)
         word[1:-1] = folded != _SEPARATOR
