@@ -23,8 +23,8 @@ from netusage.llm.words import bounded_batches, pieces, text_bytes
 from netusage.sources.tables import read_table
 
 #: Most texts to learn from, shared evenly by the languages, and most characters taken of each.
-SAMPLE = 6000
-SAMPLE_CHARS = 1500
+SAMPLE = 4000
+SAMPLE_CHARS = 800
 #: One row in FOLDS is kept out of learning: that of fold HELD_OUT.
 FOLDS, HELD_OUT = 3, 1
 #: Answers are accepted from the score on at which this share of them is right.
@@ -93,7 +93,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit_languages(texts: list[str], langs: list[str], epochs: int = 8, rate: float = 1.0, seed: int = 0) -> LanguageModel:
+def fit_languages(texts: list[str], langs: list[str], epochs: int = 6, rate: float = 1.0, seed: int = 0) -> LanguageModel:
     """Learn embeddings and softmax on nine tenths of the texts, and calibrate on the rest."""
     names = sorted(set(langs))
     rng = np.random.default_rng(seed)
@@ -118,7 +118,9 @@ def fit_languages(texts: list[str], langs: list[str], epochs: int = 8, rate: flo
             back = np.repeat(slope @ layer.T / sizes[:, None], sizes, axis=0)
             layer -= step * mean.T @ slope / len(batch)
             bias -= step * slope.mean(0)
-            np.subtract.at(embedding, buckets, step * back)
+            by_bucket = np.argsort(buckets)
+            each, starts = np.unique(buckets[by_bucket], return_index=True)
+            embedding[each] -= step * np.add.reduceat(back[by_bucket], starts)
     model = LanguageModel(names, np.ascontiguousarray((embedding @ layer).T), bias)
     if not len(kept):
         return model
