@@ -140,10 +140,15 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | No
 
     None if there is no such text.
     """
+    docs = docs.select("doc_id", "text", "lang")
     usable = docs.where(F.col("doc_id").isNotNull() & ~in_fold(FOLDS, HELD_OUT) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    n_languages = usable.select("lang").distinct().count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")))
-    chosen = usable.withColumn("rank", rank).where(F.col("rank") <= max(1, sample // max(1, n_languages)))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    most = max(1, sample // max(1, sizes.count()))
+    # Twice the share that is needed, so that ranking concerns few rows of each language.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    drawn = usable.join(sizes, "lang").where(lot * F.col("n") <= (1 << 30) * (2.0 * most + 20))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id", F.xxhash64("text")))
+    chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= most)
     rows = chosen.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("lang", "rank").toArrow()
     texts, langs = rows["text"].to_pylist(), rows["lang"].to_pylist()
     return fit_languages(texts, langs) if texts else None
