@@ -103,7 +103,7 @@ def sample_to_targets(docs: DataFrame, targets: dict[str, DataFrame] | None = No
     added names are replaced.
     """
     shared_dir(docs.sparkSession)
-    named = docs.withColumn("_words", F.filter(_words(), lambda w: w != "")).withColumns(
+    named = docs.withColumn("_words", F.array_remove(_words(), "")).withColumns(
         {
             "_source": F.coalesce("source", F.lit("unknown")),
             "_lang": F.coalesce("lang", F.lit("unknown")),
