@@ -30,8 +30,8 @@ EDITS = 2
 LEAST_CHARS = 40
 #: Lines compared in one piece of work; larger groups are dealt out in pairs of blocks.
 BLOCK = 20_000
-#: Bits of the filter that tells which lines need their text compared (32 MB).
-FILTER_BITS = 1 << 28
+#: Bits of the filter that tells which lines need their text compared (8 MB).
+FILTER_BITS = 1 << 26
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
