@@ -26,8 +26,8 @@ _ANY = r"[^,]*+"
 # Whole-line contracts: a UL line needs fields 7 onward numeric, a DL line
 # fields 5, 6 and 9 onward, and both need at least 33 fields.
 VALID_LINE = {
-    UL: rf"^{_ANY}(?:,{_ANY}){{6}}(?:,{NUMERIC}){{26,}}\z",
-    DL: rf"^{_ANY}(?:,{_ANY}){{4}}(?:,{NUMERIC}){{2}}(?:,{_ANY}){{2}}(?:,{NUMERIC}){{24,}}\z",
+    UL: rf"^{_ANY}(?:,{_ANY}){{6}}(?:,{NUMERIC}){{26,}}+\z",
+    DL: rf"^{_ANY}(?:,{_ANY}){{4}}(?:,{NUMERIC}){{2}}(?:,{_ANY}){{2}}(?:,{NUMERIC}){{24,}}+\z",
 }
 NUMERIC_FIELD = rf"^{NUMERIC}\z"
 

@@ -21,6 +21,10 @@ from netusage.schema import DL
 from netusage.session import shared_dir
 
 
+#: Movement of a center's coordinate that counts as none.
+STILL = 1e-9
+
+
 def _centers_literal(centers: list[list[float]]) -> Column:
     return F.array(*[F.array(*[F.lit(float(x)) for x in center]) for center in centers])
 
@@ -48,10 +52,14 @@ def _means(assigned: DataFrame, dimensions: int) -> dict[int, list[float]]:
     return {row["cluster"]: [row[f"m{i}"] for i in range(dimensions)] for row in sums.collect()}
 
 
-def lloyd_fixed_point(points: DataFrame, centers: list[list[float]], max_rounds: int = 200) -> DataFrame:
-    """Iterate assignment and mean updates until the centers stop moving."""
+def lloyd_fixed_point(points: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """Iterate assignment and mean updates until the centers stop moving.
+
+    Means added up in another order differ in their last bits, so a center
+    stands still once no coordinate moves by more than ``STILL``.
+    """
     k = len(centers)
-    for _ in range(max_rounds):
+    while True:
         assigned = assign(points, centers)
         means = _means(assigned, len(centers[0]))
         missing = [c for c in range(k) if c not in means]
@@ -60,26 +68,31 @@ def lloyd_fixed_point(points: DataFrame, centers: list[list[float]], max_rounds:
             for cluster, row in zip(missing, far):
                 means[cluster] = list(row["v"])
         updated = [means[c] for c in range(k)]
-        if updated == centers:
+        if all(abs(a - b) <= STILL for old, new in zip(centers, updated) for a, b in zip(old, new)):
             return assigned.select("SERVICE_ID", "cluster", "distance")
         centers = updated
-    raise RuntimeError("k-means did not reach a fixed point")
 
 
 def hourly_profile_clusters(lines: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """Cluster number and squared distance to its center per download line."""
+    """Cluster number and squared distance to its center per download line.
+
+    Lines whose volumes include ``nan`` or an infinity have a null cluster.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     spark = lines.sparkSession
     shared_dir(spark)
     profiles = service_hourly_profile(lines).where((F.col("direction") == DL) & F.col("hour_share").isNotNull())
-    points = profiles.select("SERVICE_ID", F.col("hour_share").alias("v")).checkpoint()
+    every = profiles.select("SERVICE_ID", F.col("hour_share").alias("v")).checkpoint()
+    finite = F.forall("v", lambda x: F.abs(x) < float("inf"))
+    points, others = every.where(finite), every.where(~finite)
+    unclustered = others.select("SERVICE_ID", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
     distinct = points.select("v").distinct().limit(k).count()
     if distinct == 0:
-        return points.select("SERVICE_ID", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
+        return unclustered
     model = KMeans(k=min(k, distinct), seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(
         points.select(array_to_vector("v").alias("features"))
     )
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    return lloyd_fixed_point(points, centers)
+    return lloyd_fixed_point(points, centers).unionByName(unclustered)

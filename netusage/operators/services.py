@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from netusage.functions.percentiles import percentile_at, percentile_parts
 from netusage.functions.dates import usage_day
 from netusage.functions.services import normalized_service
 from netusage.operators.lines import data_lines, report_rows, usage_records
@@ -145,15 +146,15 @@ def service_volume_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFr
     1/accuracy of the group size.
     """
     daily = service_daily_volume(lines)
-    q = F.percentile_approx("total_volume", [0.5, 0.9, 0.99], accuracy)
-    agg = daily.groupBy("direction", "USAGE_DATE").agg(F.count(F.lit(1)).alias("services"), q.alias("q"))
+    parts = percentile_parts(F.col("total_volume"), [0.5, 0.9, 0.99], accuracy)
+    agg = daily.groupBy("direction", "USAGE_DATE").agg(F.count(F.lit(1)).alias("services"), *parts)
     return agg.select(
         "direction",
         "USAGE_DATE",
         "services",
-        F.get("q", 0).alias("p50_volume"),
-        F.get("q", 1).alias("p90_volume"),
-        F.get("q", 2).alias("p99_volume"),
+        percentile_at(0, 0.5).alias("p50_volume"),
+        percentile_at(1, 0.9).alias("p90_volume"),
+        percentile_at(2, 0.99).alias("p99_volume"),
     )
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from netusage.functions.percentiles import percentile_at, percentile_parts
 from netusage.functions.dates import usage_day
 from netusage.operators.lines import usage_records
 from netusage.operators.reports import daily_usage_report, valid_groups
 from netusage.operators.services import service_rows, valid, valid_count
 from netusage.schema import DL, HOUR_COLUMNS, HOURS, UL, VOLUME_COLUMNS
+from netusage.session import shared_dir
 
 GROUP = ["direction", "USAGE_DATE"]
 
@@ -153,9 +155,10 @@ def exact_median(records: DataFrame, keys: list, value: str, partitions: int | N
     holds a whole group.
     """
     spark = records.sparkSession
+    shared_dir(spark)  # both uses of the ranges must see the same ones, so they are written once
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = records.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    ranged = counts.repartitionByRange(parts, *keys, "v").withColumn("pid", F.spark_partition_id())
+    ranged = counts.repartitionByRange(parts, *keys, "v").withColumn("pid", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("pid", *keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("local_through", F.sum("c").over(within))
     blocks = local.groupBy("pid", *keys).agg(F.sum("c").alias("block"))
@@ -189,11 +192,10 @@ def exact_median(records: DataFrame, keys: list, value: str, partitions: int | N
 def daily_speed_percentiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of peak speed per date."""
     rows = service_rows(lines)
-    q = F.percentile_approx(valid("PEAK_KBPS"), [0.05, 0.5, 0.95], accuracy)
-    agg = valid_groups(rows, GROUP, [q.alias("q")])
+    agg = valid_groups(rows, GROUP, percentile_parts(valid("PEAK_KBPS"), [0.05, 0.5, 0.95], accuracy))
     return agg.select(
         *GROUP,
-        F.get("q", 0).alias("PEAK_P05_SPEED"),
-        F.get("q", 1).alias("PEAK_P50_SPEED"),
-        F.get("q", 2).alias("PEAK_P95_SPEED"),
+        percentile_at(0, 0.05).alias("PEAK_P05_SPEED"),
+        percentile_at(1, 0.5).alias("PEAK_P50_SPEED"),
+        percentile_at(2, 0.95).alias("PEAK_P95_SPEED"),
     )

@@ -13,26 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+#: Setting with the number of partitions to spread each table over as it is read.
+SPREAD = "spark.netusage.readPartitions"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that Spark splits into fewer partitions than it has cores.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, as its files divide it.
 
-    A lines table written as one file with one row group is read by a single
-    task, and all parsing would run there.  Such a scan is redistributed
-    round-robin right before parsing so the parsing uses every core; steps
-    that only copy lines skip it.  A large table is read in
-    far more partitions than cores and is returned unchanged: no shuffle is
-    added at scale.  Filters and column pruning still reach the scan.
+    A table written as one file with one row group is read by a single task.  Where
+    that is the case, the setting ``SPREAD`` deals its rows out to more; unset, no
+    table is shuffled.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(SPREAD, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from netusage.functions.dates import next_run_at, utc_stamp
 from netusage.plans.batch import file_checks, judge_units, read_status, write_outputs, write_partitioned
+from netusage.streaming.report import ANY_AGE
 
 NOTICE_SCHEMA = "path string, delivery_id string, file_name string, length bigint, modified_at timestamp"
 LOG_SCHEMA = "path string, delivery_id string, file_name string, run_stamp string, batch_id bigint"
@@ -59,17 +60,15 @@ def incremental_daily_ingest(
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str = "7d",
 ) -> DataFrame:
     """Process every notice not yet handled, then return the status of all runs.
 
     ``lines`` is the table of landed lines (``path``, ``file_name``,
-    ``line_no``, ``line``); only the lines of each micro-batch's files are
-    read from it.  Outputs are those of the daily batch job, versioned.
-    ``max_file_age`` bounds how much older than the newest notice a notice
-    may be and still be read; a replay of older landings needs a wider value.
+    ``line_no``, ``line``); each micro-batch keeps only the lines of its
+    own files.  Outputs are those of the daily batch job, versioned.
+    A notice is read however much older than the newest one it is.
     """
-    reader = spark.readStream.schema(NOTICE_SCHEMA).option("maxFileAge", max_file_age)
+    reader = spark.readStream.schema(NOTICE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     notices = reader.parquet(notices_dir)

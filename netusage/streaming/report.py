@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from netusage.operators.lines import usage_report_rows
 from netusage.operators.reports import aggregate_report
 
+# Spark would skip files a week older than the newest one seen.
+ANY_AGE = "36500d"
+
 LINES_SCHEMA = "path string, file_name string, line_no bigint, line string"
 
 
@@ -26,15 +29,12 @@ def streaming_daily_report(
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str = "7d",
 ) -> DataFrame:
     """Fold all not yet seen line files into the report; return the report.
 
-    ``max_file_age`` bounds how much older than the newest file a file may
-    be and still be read, which also bounds the source's memory of seen
-    files; a replay of older landings needs a wider value.
+    A file is read however much older than the newest one it is.
     """
-    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", max_file_age)
+    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     report = aggregate_report(usage_report_rows(reader.parquet(lines_dir)), ["direction", "USAGE_DATE"])

@@ -198,3 +198,38 @@ def test_daily_job_outcomes(spark):
     before = sorted(map(tuple, archive.collect()))
     B.run_daily_batch(spark, slots, files_df, lines, out)
     assert sorted(map(tuple, B.read_raw_lines(spark, f"{out}/archive").collect())) == before
+
+
+def test_rerun_moves_a_delivery_from_archive_to_quarantine(spark):
+    ul, dl = (f"ACCT_IPV4_{d}_2024_01_01_000000000000.csv" for d in ("UL", "DL"))
+    content = [HEADER, BASE.replace("21/01/2022", "01/01/2024")]
+    slots = spark.createDataFrame([("f/d", "f", DUE)], SLOT_SCHEMA)
+    lines = usage_lines(spark, {f"landing/f/d/{name}": content for name in (ul, dl)})
+    rows = [(f"landing/f/d/{name}", "f/d", name, 9, LANDED, None) for name in (ul, dl)]
+    out = new_work_dir(spark, "rerun")
+    B.run_daily_batch(spark, slots, _files(spark, rows), lines, out)
+    assert B.read_raw_lines(spark, f"{out}/archive").count() == 4
+    note = ("landing/f/d/note.txt", "f/d", "note.txt", 9, LANDED, None)
+    B.run_daily_batch(spark, slots, _files(spark, [*rows, note]), lines, out)
+    assert [r.status for r in B.read_status(spark, out).collect()] == ["quarantined"]
+    assert B.read_raw_lines(spark, f"{out}/archive").count() == B.read_reports(spark, out).count() == 0
+    assert B.read_raw_lines(spark, f"{out}/quarantine").count() == 4
+
+
+def test_lines_with_very_many_surplus_fields(spark):
+    from netusage.functions.fields import is_valid_line
+
+    wide = BASE + ",1" * 100_000
+    rows = spark.createDataFrame([(d, x) for d in ("UL", "DL") for x in (wide, wide + ",x")], "d string, line string")
+    found = [r.ok for r in rows.select(is_valid_line(F.col("line"), F.col("d")).alias("ok")).collect()]
+    assert found == [True, False, True, False]
+
+
+def test_percentiles_rank_nan_largest_in_any_order(spark):
+    from netusage.functions.percentiles import percentile_at, percentile_parts
+
+    values = [float("nan")] * 100 + [float("inf")] * 100 + [float(x) for x in range(800, 0, -1)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(8)
+    shares = [0.5, 0.85, 0.95]
+    got = df.agg(*percentile_parts(F.col("v"), shares, 10_000)).select(*[percentile_at(i, s).alias(f"p{i}") for i, s in enumerate(shares)]).first()
+    assert got.p0 == 500 and got.p1 == float("inf") and math.isnan(got.p2)

@@ -5,15 +5,17 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from netusage.functions.dates import next_run_at, usage_day, utc_stamp
-from netusage.sources.tables import spread_small_scan
+from netusage.sources.tables import SPREAD, read_table
 
 
-def test_small_scans_are_spread_and_large_ones_left(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread_small_scan(small).rdd.getNumPartitions() == cores
-    large = spark.range(1000).repartition(cores * 2)
-    assert spread_small_scan(large) is large
+def test_tables_are_spread_only_when_asked(spark, tmp_path):
+    spark.range(100).coalesce(1).write.parquet(f"{tmp_path}/numbers.parquet")
+    assert read_table(spark, str(tmp_path), "numbers").rdd.getNumPartitions() == 1
+    spark.conf.set(SPREAD, "5")
+    try:
+        assert read_table(spark, str(tmp_path), "numbers").rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(SPREAD)
 
 
 def test_run_time_is_the_first_run_at_or_after_landing(spark):
