@@ -93,8 +93,12 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit_languages(texts: list[str], langs: list[str], epochs: int = 6, rate: float = 1.0, seed: int = 0) -> LanguageModel:
-    """Learn embeddings and softmax on nine tenths of the texts, and calibrate on the rest."""
+def fit_languages(texts: list[str], langs: list[str], least_examples: int = 20_000, rate: float = 1.0, seed: int = 0) -> LanguageModel:
+    """Learn embeddings and softmax on nine tenths of the texts, and calibrate on the rest.
+
+    The texts are gone through until ``least_examples`` have been seen, few texts more often.
+    """
+    epochs = max(1, -(-least_examples // len(texts)))
     names = sorted(set(langs))
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
