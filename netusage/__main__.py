@@ -2,8 +2,10 @@
 
 Jobs:
 
-* ``daily-batch --tables DIR --output DIR``: judge every expected delivery,
+* ``daily-batch --tables DIR --output DIR [--run-date DAY]``: judge every expected delivery,
   write reports, archive and quarantine, print the status counts.
+* ``landing-folder --input DIR --output DIR [--run-at TIME]``: the same for a folder of
+  landed files, without tables.
 * ``report-job --input ROOT --output DIR``: report every landed usage CSV
   file under ``ROOT/landing`` as its own run; files with invalid lines fail.
 * ``ingest --notices DIR --tables DIR --output DIR --checkpoint DIR``:
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime, timezone
 
 from netusage import catalog
 from netusage.session import build_session
@@ -26,6 +29,11 @@ def _parser() -> argparse.ArgumentParser:
     batch = jobs.add_parser("daily-batch", help="run the daily delivery job")
     batch.add_argument("--tables", required=True, help="folder with delivery_slots, landing_files, usage_lines")
     batch.add_argument("--output", required=True, help="folder for status, reports, archive, quarantine")
+    batch.add_argument("--run-date", help="handle only the deliveries due on this day (yyyy-MM-dd)")
+    folder = jobs.add_parser("landing-folder", help="run the daily delivery job on a folder of landed files")
+    folder.add_argument("--input", required=True, help="the landing folder")
+    folder.add_argument("--output", required=True, help="folder for status, reports, archive, quarantine")
+    folder.add_argument("--run-at", type=datetime.fromisoformat, default=None, help="time of the run, by default now")
     report = jobs.add_parser("report-job", help="report landed usage files, one run per file")
     report.add_argument("--input", required=True, help="root folder holding landing/")
     report.add_argument("--output", required=True, help="folder for the report lines")
@@ -50,7 +58,12 @@ def main(argv: list[str] | None = None) -> int:
         from netusage.sources.tables import Landing
 
         land = Landing(spark, args.tables)
-        status = run_daily_batch(spark, land.slots, land.files, land.lines, args.output)
+        status = run_daily_batch(spark, land.slots, land.files, land.lines, args.output, args.run_date)
+        status.groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
+    elif args.job == "landing-folder":
+        from netusage.plans.landing_folder import run_landing_folder
+
+        status = run_landing_folder(spark, args.input, args.output, args.run_at or datetime.now(timezone.utc))
         status.groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
     elif args.job == "report-job":
         from netusage.plans.report_job import run_report_job

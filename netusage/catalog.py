@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netusage.operators import clusters as KM
 from netusage.operators import curated as K
 from netusage.operators import deliveries as D
+from netusage.operators import history as H
 from netusage.operators import lines as L
 from netusage.operators import quality as Q
 from netusage.operators import reports as R
@@ -18,6 +19,7 @@ from netusage.operators import services as S
 from netusage.operators import trends as T
 from netusage.plans import batch as B
 from netusage.plans import rebuild as RB
+from netusage.plans import statements as ST
 from netusage.session import new_work_dir
 from netusage.sources import report_text as RT
 from netusage.sources.tables import Landing
@@ -264,6 +266,36 @@ def daily_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.daily_speed_percentiles(_lines(spark, data_dir))
 
 
+# Developments over days, weeks and months.
+
+
+def delivery_latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.delivery_latency_trend(_slots(spark, data_dir), _files(spark, data_dir))
+
+
+def report_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.report_settling(_files(spark, data_dir), _lines(spark, data_dir))
+
+
+def line_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.line_speed_trend(_lines(spark, data_dir))
+
+
+def feed_line_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.feed_line_coverage(_slots(spark, data_dir), _files(spark, data_dir), _lines(spark, data_dir))
+
+
+def feed_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.feed_volume_forecast(_slots(spark, data_dir), _files(spark, data_dir), _lines(spark, data_dir))
+
+
+def monthly_line_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the statements of all months as a table, then read it."""
+    out = new_work_dir(spark, "statements")
+    ST.write_statements(H.monthly_line_statement(clean_usage_records(spark, data_dir)), out)
+    return ST.read_statements(spark, out)
+
+
 # Report text.
 
 
@@ -299,6 +331,12 @@ def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_batch(spark, data_dir)[0]
 
 
+def reprocess_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job five hours early and again with all files; compare the outcomes."""
+    land = Landing(spark, data_dir)
+    return B.reprocess_deliveries(spark, land.slots, land.files, land.lines, new_work_dir(spark, "daily-batch"))
+
+
 def delivery_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     _, out = _daily_batch(spark, data_dir)
     return B.read_reports(spark, out)

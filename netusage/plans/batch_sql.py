@@ -20,10 +20,10 @@ unit_files AS (SELECT u.delivery_id, u.run_stamp, f.path, f.file_name FROM units
 
 _LANDED = "timezone('UTC', modified_at)"
 _SAME_DAY_RUN = f"(date_trunc('day', {_LANDED}) + INTERVAL 11 HOUR + INTERVAL 15 MINUTE)"
-_NEXT_RUN = f"(CASE WHEN {_LANDED} <= {_SAME_DAY_RUN} THEN {_SAME_DAY_RUN} ELSE {_SAME_DAY_RUN} + INTERVAL 1 DAY END)"
+NEXT_RUN = f"(CASE WHEN {_LANDED} <= {_SAME_DAY_RUN} THEN {_SAME_DAY_RUN} ELSE {_SAME_DAY_RUN} + INTERVAL 1 DAY END)"
 
 # Units of the incremental ingest: a delivery's files landed before one daily run.
-RUN_UNITS = f"""unit_files AS (SELECT delivery_id, strftime({_NEXT_RUN}, '%Y%m%d%H%M') AS run_stamp, path, file_name
+RUN_UNITS = f"""unit_files AS (SELECT delivery_id, strftime({NEXT_RUN}, '%Y%m%d%H%M') AS run_stamp, path, file_name
                FROM landing_files),
 units AS (SELECT DISTINCT delivery_id, run_stamp FROM unit_files)"""
 

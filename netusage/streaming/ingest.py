@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netusage.functions.dates import next_run_at, utc_stamp
-from netusage.plans.batch import file_checks, judge_units, read_status, write_outputs, write_partitioned
+from netusage.plans.batch import process_units, read_status, write_partitioned
 from netusage.streaming.report import ANY_AGE
 
 NOTICE_SCHEMA = "path string, delivery_id string, file_name string, length bigint, modified_at timestamp"
@@ -49,8 +49,7 @@ def process_notices(batch: DataFrame, batch_id: int, lines: DataFrame, output_di
     )
     units = unit_files.select("delivery_id", "run_stamp").distinct()
     unit_lines = lines.join(unit_files.select("path"), "path", "left_semi")
-    status = judge_units(units, unit_files, file_checks(unit_lines))
-    write_outputs(spark, status, unit_files, unit_lines, output_dir, stamps, version=batch_id)
+    process_units(spark, units, unit_files, unit_lines, output_dir, stamps, version=batch_id)
 
 
 def incremental_daily_ingest(

@@ -5,6 +5,7 @@ import pytest
 from support import assert_same_rows, scale_dir
 from netusage import catalog as C
 from netusage.operators import deliveries_sql as DS
+from netusage.operators import history_sql as HS
 from netusage.operators import quality_sql as QS
 from netusage.operators import services_sql as SS
 
@@ -39,6 +40,11 @@ CASES = [
     (C.rolling_7day_volume, SS.ROLLING_7DAY_SQL),
     (C.monthly_usage_summary, SS.MONTHLY_SUMMARY_SQL),
     (C.daily_speed_median, SS.DAILY_SPEED_MEDIAN_SQL),
+    (C.delivery_latency_trend, HS.LATENCY_TREND_SQL),
+    (C.report_settling, HS.REPORT_SETTLING_SQL),
+    (C.line_speed_trend, HS.LINE_SPEED_TREND_SQL),
+    (C.feed_line_coverage, HS.FEED_LINE_COVERAGE_SQL),
+    (C.monthly_line_statement, HS.MONTHLY_STATEMENT_SQL),
     (C.unattributed_usage_share, SS.UNATTRIBUTED_SHARE_SQL),
 ]
 
