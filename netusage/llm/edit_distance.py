@@ -71,3 +71,31 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     while (found := _distance_in_band(a, b, band)) is None and band < most:
         band = min(most, 4 * band)
     return found
+
+
+def edit_distances(a: np.ndarray, others: list[np.ndarray], most: int) -> np.ndarray:
+    """The distances from ``a`` to many short sequences at once; those over ``most`` are only known to be over it.
+
+    The plain programme within a band, a column of all pairs at a time.  Each cell
+    holds its distance less its row in the band, so that a step down costs nothing.
+    """
+    off = np.array([len(x) for x in others]) - len(a)
+    width, far = 2 * most + 1, most + 1
+    symbols, codes = np.unique(np.concatenate([a, *others]), return_inverse=True)
+    kind = np.int16 if max(len(symbols), 4 * (len(a) + width)) < 1 << 14 else np.int32
+    codes = codes.astype(kind)
+    rows = np.full((max(len(a) + int(off.max()), len(a)) + width + 1, len(others)), -1, kind)
+    at = len(a)
+    for i, x in enumerate(others):
+        rows[most + 1 : most + 1 + len(x), i] = codes[at : at + len(x)]
+        at += len(x)
+    unknown = 2 * (len(a) + width)
+    cells = np.full((width + 1, len(others)), unknown, kind)
+    cells[most:width] = -most
+    for column, symbol in enumerate(codes[: len(a)], 1):
+        diagonal = cells[:-1] + (rows[column : column + width] != symbol)
+        np.minimum(diagonal, cells[1:] + kind(2), out=diagonal)
+        np.minimum.accumulate(diagonal, axis=0, out=cells[:-1])
+    row = np.clip(off + most, 0, width - 1)
+    found = cells[row, np.arange(len(others))].astype(np.int64) + row
+    return np.where(np.abs(off) > most, far, np.minimum(found, far))

@@ -5,12 +5,14 @@ Here each run of five words carries the number of its occurrence in the text.
 A sketch takes the few least of them under one random order, keeps them in
 text order and hashes the result.  Two texts share a sketch with a
 probability that falls with their edit distance.  Texts that share a sketch
-are candidates; a word-level alignment within a band then decides.
+are candidates; a word-level alignment within a band then decides.  All pairs of
+candidates are decided, most of them by bounds instead of an alignment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netusage.llm.components import connected_components
-from netusage.llm.edit_distance import edit_distance
+from netusage.llm.edit_distance import edit_distance, edit_distances
 from netusage.llm.words import bounded_batches, mix, word_hashes
 from netusage.session import new_work_dir, shared_dir
 from netusage.sources.tables import read_table
@@ -29,9 +31,18 @@ RUNS = 2
 SKETCHES = 10
 #: Least share of words that an alignment leaves unchanged.
 SIMILARITY = 0.8
+#: Texts compared in one piece of work; larger groups are dealt out in pairs of blocks.
+BLOCK = 1000
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, SKETCHES, np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: The bits of a sketch that hold its place among a text's sketches.
+_PLACE = 255
+
+
+def most_edits(words: np.ndarray) -> np.ndarray:
+    """The edits allowed between two texts of which the longer has so many words."""
+    return ((1 - SIMILARITY) * words + 1e-9).astype(np.int64)
 
 
 def numbered_runs(words: np.ndarray, bounds: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
@@ -76,66 +87,163 @@ def sketches(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         value = np.full(len(starts), seed)
         for here in np.sort(np.array(at), axis=0):
             value = mix(value * _ODD + runs[here])
-        found[:, k] = value
+        found[:, k] = value & np.uint64(~_PLACE & (2**64 - 1)) | np.uint64(k)
     return found
 
 
 def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's sketches, and pairs of neighbouring ones, as rows (bucket, text_id).
-
-    Texts that merely share a passage may share a sketch, but hardly two; the
-    pairs keep such families apart.
-    """
+    """Each text's sketches as rows (bucket, text_id)."""
     for batch in (part for whole in batches for part in bounded_batches(whole, "text", 2 << 20)):
         words, bounds = word_hashes(batch.column("text"))
         runs, ends = numbered_runs(words, bounds)
         some = np.flatnonzero(np.diff(ends))
         if not len(some):
             continue
-        single = sketches(runs, np.append(ends[some], ends[-1]))
-        double = mix(single * _ODD + np.roll(single, 1, axis=1))
-        keys = np.concatenate([single, double], axis=1)
+        keys = sketches(runs, np.append(ends[some], ends[-1]))
         ids = batch.column("text_id").to_numpy()[some]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids, keys.shape[1]))], names=["bucket", "text_id"]
+            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids, SKETCHES))], names=["bucket", "text_id"]
         )
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different texts that share a bucket.
+_GROUPS = "group long, place long, side long, text_id long"
+
 
-    A bucket is tied together through the texts with its least and its greatest
-    hash, not through all its pairs.  A group of near copies has the same two in
-    most of its buckets, so its pairs grow with its size, not with the square.
+def _groups_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by bucket and text, the groups of different texts in one bucket.
+
+    A group is named by its texts, so that one that meets in several buckets can
+    be told to be the same.  Larger ones than BLOCK are cut into blocks, and each
+    block and each pair of blocks is a group; the texts of a pair have two sides.
     """
-    buckets = texts.mapInArrow(_bucket_keys, "bucket long, text_id long")
-    at = new_work_dir(texts.sparkSession, "sketches")
-    buckets.write.parquet(at)
-    buckets = texts.sparkSession.read.schema("bucket long, text_id long").parquet(at)
-    centres = (
-        buckets.groupBy("bucket")
-        .agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
-        .where("low < high")
-        .select("bucket", F.explode(F.array("low", "high")).alias("b"))
+    key, text = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            key = np.concatenate([key, batch.column("bucket").to_numpy()])
+            text = np.concatenate([text, batch.column("text_id").to_numpy()])
+        whole = len(key) if batch is None or not len(key) else int(np.searchsorted(key, key[-1]))
+        k, x, key, text = key[:whole], text[:whole], key[whole:], text[whole:]
+        if not whole:
+            continue
+        new = np.concatenate([[True], (k[1:] != k[:-1]) | (x[1:] != x[:-1])])
+        k, x = k[new], x[new]
+        starts = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]]))
+        counts = np.diff(np.append(starts, len(k)))
+        names = np.add.reduceat(mix(x.view(np.uint64)), starts)
+        usual = np.repeat((counts > 1) & (counts <= BLOCK), counts)
+        found = [(np.repeat(names, counts)[usual], k[usual] & _PLACE, np.zeros(usual.sum(), np.int64), x[usual])]
+        for at, n, name in zip(*(v[counts > BLOCK] for v in (starts, counts, names)), strict=True):
+            blocks = np.split(x[at : at + n], range(BLOCK, n, BLOCK))
+            for i, one in enumerate(blocks):
+                for j, other in enumerate(blocks[i:], i):
+                    both = one if i == j else np.concatenate([one, other])
+                    group = mix(np.full(len(both), name) + np.uint64(i * len(blocks) + j + 1))
+                    found.append((group, np.full(len(both), k[at] & _PLACE), (np.arange(len(both)) >= len(one)).astype(np.int64), both))
+        group, *others = (np.concatenate(column) for column in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(group.view(np.int64)), *map(pa.array, others)], names=["group", "place", "side", "text_id"]
+        )
+
+
+def candidate_groups(texts: DataFrame) -> DataFrame:
+    """Groups of different texts that share a sketch, each with the place of the first sketch for which it meets."""
+    met = (
+        texts.mapInArrow(_bucket_keys, "bucket long, text_id long")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "text_id")
+        .mapInArrow(_groups_that_meet, _GROUPS)
     )
-    pairs = buckets.join(centres, "bucket").where("text_id != b")
-    return pairs.select(F.greatest("text_id", "b").alias("a"), F.least("text_id", "b").alias("b")).distinct()
+    return met.groupBy("group", "text_id").agg(F.min("place").alias("place"), F.min("side").alias("side"))
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words_a, bounds_a = word_hashes(batch.column("text_a"))
-        words_b, bounds_b = word_hashes(batch.column("text_b"))
-        keep = []
-        for i in range(batch.num_rows):
-            a, b = words_a[bounds_a[i] : bounds_a[i + 1]], words_b[bounds_b[i] : bounds_b[i + 1]]
-            most = int((1 - SIMILARITY) * max(len(a), len(b)) + 1e-9)
-            keep.append(edit_distance(a, b, most) is not None)
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+def compare_group(words: list[np.ndarray], numbered: list[np.ndarray], keys: np.ndarray, place: int, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text of a group, the first text it is tied to through similar ones, and how many are similar to it.
+
+    ``numbered`` has each text's words with their occurrence numbers, ``keys`` its
+    sketches.  Pairs that share an earlier sketch than ``place`` are left to the
+    group of that one, so that each pair counts once.
+
+    Every other pair is decided, but few are aligned: words that only one text
+    has bound the distance from below, and two texts' distances to a third one
+    bound it from above.
+    """
+    n = len(words)
+    lengths = np.array([len(x) for x in words])
+    todo = side[:, None] != side if side.any() else ~np.eye(n, dtype=bool)
+    for earlier in keys.T[:place]:
+        todo &= earlier[:, None] != earlier
+    left, similar, home = todo.sum(1), np.zeros(n, np.int64), np.arange(n)
+    _, ids = np.unique(np.concatenate(numbered), return_inverse=True)
+    ends = np.cumsum(lengths)
+    starts, present = ends - lengths, np.zeros(ids.max() + 1, bool)
+    while left.any():
+        centre = int(left.argmax())
+        own = ids[starts[centre] : ends[centre]]
+        present[own] = True
+        longest = np.maximum(lengths, lengths[centre])
+        most = most_edits(longest)
+        likely = todo[centre] & (longest - np.add.reduceat(present[ids], starts, dtype=np.int64) <= most)
+        present[own] = False
+        left -= todo[centre]
+        left[centre] = 0
+        todo[centre] = todo[:, centre] = False
+        others = np.flatnonzero(likely)
+        if len(others) >= 8 and lengths[centre] <= 1000:
+            away = edit_distances(words[centre], [words[i] for i in others], int(most[others].max()))
+        else:
+            found = (edit_distance(words[centre], words[i], int(most[i])) for i in others)
+            away = np.array([most[i] + 1 if x is None else x for i, x in zip(others, found, strict=True)], np.int64)
+        near, away = others[away <= most[others]], away[away <= most[others]]
+        if not len(near):
+            continue
+        similar[near] += 1
+        similar[centre] += len(near)
+        tied = np.unique(home[np.append(near, centre)])
+        if len(tied) > 1:
+            home[np.isin(home, tied)] = tied[0]
+        sure = near[(left[near] > 0) & (2 * away <= most_edits(lengths[near].min()))]
+        both = np.ix_(sure, sure)
+        decided = todo[both].sum(1)
+        todo[both] = False
+        similar[sure] += decided
+        left[sure] -= decided
+    return home, similar
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by group, each text (a) that has similar ones, one it is tied to (b), and their number."""
+
+    def result(rows: list[tuple]) -> list[tuple[int, int, int]]:
+        ids, words, numbered, keys, places, sides = zip(*rows, strict=True)
+        home, similar = compare_group(words, numbered, np.array(keys), places[0], np.array(sides))
+        return [(ids[i], ids[home[i]], int(similar[i])) for i in np.flatnonzero(similar)]
+
+    def as_links(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        columns = zip(*found, strict=True) if found else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["a", "b", "n"])
+
+    group, rows = None, []
+    for batch in (part for whole in batches for part in bounded_batches(whole, "text", 2 << 20)):
+        found = []
+        words, bounds = word_hashes(batch.column("text"))
+        numbered, _ = numbered_runs(words, bounds, 1)
+        keys = sketches(*numbered_runs(words, bounds)) if batch.num_rows else []
+        columns = (batch.column(c).to_pylist() for c in ("group", "text_id", "place", "side"))
+        for i, (here, text_id, place, side) in enumerate(zip(*columns, strict=True)):
+            if here != group:
+                found += result(rows) if rows else []
+                group, rows = here, []
+            part = slice(bounds[i], bounds[i + 1])
+            rows.append((text_id, words[part], numbered[part], keys[i], place, side))
+        yield as_links(found)
+    yield as_links(result(rows) if rows else [])
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between the hashes of different texts that align well enough.
+    """Rows (a, b, n) of hashes of texts: a has n similar texts in one group, and is tied to b through them.
+
+    All links together connect all similar texts that share a sketch; a text's
+    similar ones are the sum of its n.  A text may be tied to itself.
 
     ``docs`` has ``text_id`` (a hash of the text), ``row_id`` (a hash of the text and
     the document's id, so that copies of one text are spread out) and ``text``.
@@ -143,17 +251,16 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.groupBy("text_id").agg(F.min("row_id").alias("row_id"))
     at = new_work_dir(spark, "candidates")
-    candidate_pairs(docs.select("text_id", "text")).write.parquet(at)
-    pairs = spark.read.schema("a long, b long").parquet(at)
-    nodes = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
-    texts = new_work_dir(spark, "candidate-texts")
-    docs.select("row_id", "text").join(nodes.join(rows, "text_id"), "row_id").dropDuplicates(["text_id"]).select(
-        "text_id", "text"
-    ).write.parquet(texts)
-    texts = spark.read.schema("text_id long, text string").parquet(texts)
-    with_a = pairs.join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
+    candidate_groups(docs.select("text_id", "text")).write.parquet(at)
+    groups = spark.read.schema(_GROUPS).parquet(at)
+    nodes = groups.select("text_id").distinct()
+    texts = docs.select("row_id", "text").join(nodes.join(rows, "text_id"), "row_id").dropDuplicates(["text_id"])
+    return (
+        groups.join(texts.select("text_id", "text"), "text_id")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(_compared, "a long, b long, n long")
+    )
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -166,8 +273,7 @@ def _members(docs: DataFrame) -> DataFrame:
     ids = _identified(docs.select("doc_id", "text"))
     links = similar_texts(ids).checkpoint()
     classes = connected_components(links).withColumnsRenamed({"node": "text_id", "component": "class"})
-    ends = links.select(F.col("a").alias("text_id")).union(links.select("b"))
-    counts = ends.groupBy("text_id").agg(F.count("*").alias("n_links"))
+    counts = links.groupBy(F.col("a").alias("text_id")).agg(F.sum("n").alias("n_links"))
     texts = ids.groupBy("text_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     texts = texts.join(classes, "text_id", "left").join(counts, "text_id", "left")
     texts = texts.withColumns({"class": F.coalesce("class", "text_id"), "n_links": F.coalesce("n_links", F.lit(0))})

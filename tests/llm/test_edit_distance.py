@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from netusage.llm.edit_distance import edit_distance
+from netusage.llm.edit_distance import edit_distance, edit_distances
 
 
 def plain_distance(a, b):
@@ -37,3 +37,13 @@ def test_long_sequences_widen_the_band():
     assert edit_distance(a, b, 600) == 120
     assert edit_distance(a, b, 119) is None
     assert edit_distance(a, a[::-1].copy(), 600) is None
+
+
+def test_many_distances_at_once_match_single_ones():
+    rng = random.Random(8)
+    for _ in range(200):
+        a = [rng.randrange(6) for _ in range(rng.randrange(1, 40))]
+        others = [np.array([rng.choice([x, x, x, 7]) for x in a if rng.random() < 0.9] + [1] * rng.randrange(4), np.uint64) for _ in range(9)]
+        most = rng.randrange(14)
+        got = edit_distances(np.array(a, np.uint64), others, most)
+        assert got.tolist() == [min(plain_distance(a, x.tolist()), most + 1) for x in others]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from netusage.llm import decontamination, dialogues, fingerprints, language, licenses
 from netusage.llm import line_duplicates, mixing, near_duplicates, pages, quality
 from netusage.llm.components import connected_components
+from netusage.llm.edit_distance import edit_distance
 from netusage.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -58,6 +59,49 @@ def test_near_duplicates_form_classes(spark):
     assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()) == [2, 9, 11, 12]
 
 
+def variant(rng, words, share):
+    """The words with a share of them replaced at random places."""
+    gone = set(rng.sample(range(len(words)), round(share * len(words))))
+    return [sentence(rng, 1) + "x" if i in gone else x for i, x in enumerate(words)]
+
+
+def similar_counts(texts):
+    """By brute force: how many others share a sketch with each text and align with it."""
+    words, bounds = word_hashes(pa.array(texts))
+    keys = near_duplicates.sketches(*near_duplicates.numbered_runs(words, bounds))
+    each = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    most = [[int(0.2 * max(len(a), len(b)) + 1e-9) for b in each] for a in each]
+    return [
+        sum(i != j and (keys[i] == keys[j]).any() and edit_distance(a, b, most[i][j]) is not None for j, b in enumerate(each))
+        for i, a in enumerate(each)
+    ]
+
+
+def test_all_similar_texts_of_a_family_are_counted(spark):
+    rng = random.Random(11)
+    base = sentence(rng, 120).split()
+    texts = [" ".join(variant(rng, base, rng.choice([0.02, 0.08, 0.12]))) for _ in range(50)]
+    rows = near_duplicates.near_duplicate_classes(documents(spark, enumerate(texts))).collect()
+    assert [r.n_links for r in sorted(rows)] == similar_counts(texts)
+
+
+def test_groups_in_blocks_count_each_pair_once(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    rng = random.Random(12)
+    base = sentence(rng, 120).split()
+    texts = pa.array([" ".join(variant(rng, base, 0.06)) for _ in range(40)])
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(range(40))], names=["text", "text_id"])
+    keys = pa.Table.from_batches(near_duplicates._bucket_keys([batch])).sort_by([("bucket", "ascending"), ("text_id", "ascending")])
+    groups = pa.Table.from_batches(near_duplicates._groups_that_meet(keys.combine_chunks().to_batches()))
+    groups = groups.group_by(["group", "text_id"]).aggregate([("place", "min"), ("side", "min")])
+    groups = groups.rename_columns(["group", "text_id", "place", "side"]).sort_by("group").combine_chunks()
+    groups = groups.append_column("text", texts.take(groups["text_id"].combine_chunks())).combine_chunks()
+    found = [0] * 40
+    for row in pa.Table.from_batches(near_duplicates._compared(groups.to_batches())).to_pylist():
+        found[row["a"]] += row["n"]
+    assert found == similar_counts(texts)
+
+
 @pytest.mark.parametrize("block", [20_000, 3])
 def test_repeated_lines_go_after_their_first_place(spark, monkeypatch, block):
     monkeypatch.setattr(line_duplicates, "BLOCK", block)
