@@ -25,10 +25,12 @@ from netusage.llm.words import bounded_batches, mix, word_hashes
 from netusage.session import new_work_dir, shared_dir
 from netusage.sources.tables import read_table
 
-#: Words in a run, runs in a sketch, and sketches of a text.
+#: Words in a run, runs in a sketch, and sketches of a text.  With a fifth of the words
+#: replaced at random places, two texts share a fifth of their runs, and one of 16 runs
+#: drawn alike in 97 % of cases; sketches of two runs would have to be 70 for that.
 RUN = 5
-RUNS = 2
-SKETCHES = 10
+RUNS = 1
+SKETCHES = 16
 #: Least share of words that an alignment leaves unchanged.
 SIMILARITY = 0.8
 #: Texts compared in one piece of work; larger groups are dealt out in pairs of blocks.
@@ -92,7 +94,7 @@ def sketches(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's sketches as rows (bucket, text_id)."""
+    """Each text's sketches as rows (bucket, words, text_id), with its number of words."""
     for batch in (part for whole in batches for part in bounded_batches(whole, "text", 2 << 20)):
         words, bounds = word_hashes(batch.column("text"))
         runs, ends = numbered_runs(words, bounds)
@@ -100,34 +102,36 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(some):
             continue
         keys = sketches(runs, np.append(ends[some], ends[-1]))
-        ids = batch.column("text_id").to_numpy()[some]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids, SKETCHES))], names=["bucket", "text_id"]
-        )
+        each = (np.repeat(x[some], SKETCHES) for x in (np.diff(bounds), batch.column("text_id").to_numpy()))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *map(pa.array, each)], names=["bucket", "words", "text_id"])
 
 
 _GROUPS = "group long, place long, side long, text_id long"
 
 
 def _groups_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by bucket and text, the groups of different texts in one bucket.
+    """From rows sorted by bucket, number of words and text, the groups of different texts in one bucket.
+
+    Where the number of words rises by more than the edits allowed, a new group
+    begins: no text before is similar to one after.
 
     A group is named by its texts, so that one that meets in several buckets can
     be told to be the same.  Larger ones than BLOCK are cut into blocks, and each
     block and each pair of blocks is a group; the texts of a pair have two sides.
     """
-    key, text = np.empty(0, np.int64), np.empty(0, np.int64)
+    key, size, text = (np.empty(0, np.int64) for _ in range(3))
     for batch in chain(batches, [None]):
         if batch is not None:
-            key = np.concatenate([key, batch.column("bucket").to_numpy()])
-            text = np.concatenate([text, batch.column("text_id").to_numpy()])
+            more = (batch.column(c).to_numpy() for c in ("bucket", "words", "text_id"))
+            key, size, text = (np.concatenate(x) for x in zip((key, size, text), more, strict=True))
         whole = len(key) if batch is None or not len(key) else int(np.searchsorted(key, key[-1]))
-        k, x, key, text = key[:whole], text[:whole], key[whole:], text[whole:]
+        k, w, x = key[:whole], size[:whole], text[:whole]
+        key, size, text = key[whole:], size[whole:], text[whole:]
         if not whole:
             continue
         new = np.concatenate([[True], (k[1:] != k[:-1]) | (x[1:] != x[:-1])])
-        k, x = k[new], x[new]
-        starts = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]]))
+        k, w, x = k[new], w[new], x[new]
+        starts = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (w[1:] - w[:-1] > most_edits(w[1:]))]))
         counts = np.diff(np.append(starts, len(k)))
         names = np.add.reduceat(mix(x.view(np.uint64)), starts)
         usual = np.repeat((counts > 1) & (counts <= BLOCK), counts)
@@ -136,6 +140,9 @@ def _groups_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             blocks = np.split(x[at : at + n], range(BLOCK, n, BLOCK))
             for i, one in enumerate(blocks):
                 for j, other in enumerate(blocks[i:], i):
+                    shorter, longer = w[at + i * BLOCK + len(one) - 1], w[at + j * BLOCK]
+                    if longer - shorter > most_edits(longer):
+                        break
                     both = one if i == j else np.concatenate([one, other])
                     group = mix(np.full(len(both), name) + np.uint64(i * len(blocks) + j + 1))
                     found.append((group, np.full(len(both), k[at] & _PLACE), (np.arange(len(both)) >= len(one)).astype(np.int64), both))
@@ -148,9 +155,9 @@ def _groups_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def candidate_groups(texts: DataFrame) -> DataFrame:
     """Groups of different texts that share a sketch, each with the place of the first sketch for which it meets."""
     met = (
-        texts.mapInArrow(_bucket_keys, "bucket long, text_id long")
+        texts.mapInArrow(_bucket_keys, "bucket long, words long, text_id long")
         .repartition("bucket")
-        .sortWithinPartitions("bucket", "text_id")
+        .sortWithinPartitions("bucket", "words", "text_id")
         .mapInArrow(_groups_that_meet, _GROUPS)
     )
     return met.groupBy("group", "text_id").agg(F.min("place").alias("place"), F.min("side").alias("side"))

@@ -85,13 +85,22 @@ def test_all_similar_texts_of_a_family_are_counted(spark):
     assert [r.n_links for r in sorted(rows)] == similar_counts(texts)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_texts_with_scattered_edits_share_a_sketch(share):
+    rng = random.Random(13)
+    bases = [sentence(rng, 300).split() for _ in range(400)]
+    texts = [" ".join(x) for base in bases for x in (base, variant(rng, base, share))]
+    keys = near_duplicates.sketches(*near_duplicates.numbered_runs(*word_hashes(pa.array(texts))))
+    assert (keys[::2] == keys[1::2]).any(1).mean() >= 0.95
+
+
 def test_groups_in_blocks_count_each_pair_once(monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     rng = random.Random(12)
     base = sentence(rng, 120).split()
     texts = pa.array([" ".join(variant(rng, base, 0.06)) for _ in range(40)])
     batch = pa.RecordBatch.from_arrays([texts, pa.array(range(40))], names=["text", "text_id"])
-    keys = pa.Table.from_batches(near_duplicates._bucket_keys([batch])).sort_by([("bucket", "ascending"), ("text_id", "ascending")])
+    keys = pa.Table.from_batches(near_duplicates._bucket_keys([batch])).sort_by([(x, "ascending") for x in ("bucket", "words", "text_id")])
     groups = pa.Table.from_batches(near_duplicates._groups_that_meet(keys.combine_chunks().to_batches()))
     groups = groups.group_by(["group", "text_id"]).aggregate([("place", "min"), ("side", "min")])
     groups = groups.rename_columns(["group", "text_id", "place", "side"]).sort_by("group").combine_chunks()
