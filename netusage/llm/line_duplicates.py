@@ -26,13 +26,19 @@ from netusage.sources.tables import read_table
 
 #: Characters in which two copies of a line may differ.
 EDITS = 2
-#: Shorter lines (headings, list items, single words) always stay.
+#: Shorter lines are only compared for equality: two edits often change what they say.
 LEAST_CHARS = 40
+#: Of these, lines of fewer words (headings, list items, single words) always stay.
+LEAST_WORDS = 4
 #: Lines compared in one piece of work; larger groups are dealt out in pairs of blocks.
 BLOCK = 20_000
 #: Bits of the filter that tells which lines need their text compared (8 MB).
 FILTER_BITS = 1 << 26
 
+#: A word; in scripts without spaces, about as many characters as a word has there.
+_EAST, _SOUTH = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}", r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[{_EAST}]{{1,2}}|[{_SOUTH}]{{1,4}}|[\p{{L}}\p{{M}}\p{{N}}&&[^{_EAST}{_SOUTH}]]+"
+
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
@@ -236,7 +242,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of equal lines, and of lines that are connected by steps of up to ``EDITS``
     edits, the first stays: the one in the document with the least id, at its
-    first place there.  Lines of under ``LEAST_CHARS`` characters are never removed.
+    first place there.  Lines of under ``LEAST_CHARS`` characters go only if they
+    equal an earlier one and have ``LEAST_WORDS`` words or more.
 
     Adds ``n_lines``, the lines before, and ``n_removed``.  A text of which nothing
     is left becomes empty.  Null texts stay null, with no lines.  Documents
@@ -246,8 +253,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)
     lines = docs.select(_row_id().alias("row_id"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.length("line") >= LEAST_CHARS).withColumn("line_id", F.xxhash64("line"))
-    classes = near_copies_of_lines(lines.select("line_id", "line"))
+    long = F.length("line") >= LEAST_CHARS
+    lines = lines.where(long | (F.regexp_count("line", F.lit(_WORD)) >= LEAST_WORDS)).withColumn("line_id", F.xxhash64("line"))
+    classes = near_copies_of_lines(lines.where(long).select("line_id", "line"))
     found = lines.select("row_id", "doc_id", "place", "line_id").join(classes, "line_id", "left")
     found = found.withColumn("class", F.coalesce("class", "line_id"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id", "place")

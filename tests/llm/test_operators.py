@@ -122,6 +122,12 @@ def test_repeated_lines_go_after_their_first_place(spark, monkeypatch, block):
     assert got == {3: (f"{other}\nshort", 3, 1), 1: (f"short\n{copies[0]}", 2, 0), 2: ("", 3, 3), 4: (None, 0, 0), 5: ("", 1, 0)}
 
 
+def test_short_sentences_go_only_if_they_equal_an_earlier_one(spark):
+    docs = documents(spark, [(1, "Sign up for news.\nSee also\n请在这里注册新闻。"), (2, "Sign up for news.\nSee also\nSign up for views."), (3, "请在这里注册新闻。\n注册")])
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_duplicates.drop_repeated_lines(docs).collect()}
+    assert got == {1: ("Sign up for news.\nSee also\n请在这里注册新闻。", 0), 2: ("See also\nSign up for views.", 1), 3: ("注册", 1)}
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     rng = random.Random(5)
     texts = [(i, sentence(rng, 60).capitalize() + "." if i % 4 else "BUY!! " * 50 + sentence(rng, 5)) for i in range(400)]
