@@ -144,7 +144,8 @@ def _reduce_level(nodes: DataFrame, sizes: DataFrame, levels: int) -> DataFrame:
     kept = [f for f in keyed.schema if f.name not in ("node", "levels")]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "leaf binary, path binary, top binary"])
     at = new_work_dir(nodes.sparkSession, "manifest")
-    keyed.groupBy("tree", "place").applyInArrow(_reduced, schema).write.parquet(at)
+    # Dealt out anew, because the join may have brought each tree to one task.
+    keyed.repartition("tree", "place").groupBy("tree", "place").applyInArrow(_reduced, schema).write.parquet(at)
     return nodes.sparkSession.read.schema(schema).parquet(at)
 
 
