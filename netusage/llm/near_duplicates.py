@@ -1,45 +1,50 @@
 """Near-duplicate documents by order-sensitive min-hashing.
 
-Plain MinHash compares texts as sets and misses moved or repeated passages.
-Here each run of five words carries the number of its occurrence in the text.
-A sketch takes the few least of them under one random order, keeps them in
-text order and hashes the result.  Two texts share a sketch with a
-probability that falls with their edit distance.  Texts that share a sketch
-are candidates; a word-level alignment within a band then decides.  All pairs of
-candidates are decided, most of them by bounds instead of an alignment.
+Plain MinHash compares texts as sets, so moved passages go unnoticed.  Here each
+run of words carries the number of its occurrence in the text.  A sketch takes the
+two least runs under one random order, keeps them in the order of the text and hashes
+the result.  Two texts share a sketch with a probability that falls with their
+edit distance.  Texts that share one are candidates; a word-level alignment within
+a band then decides.
+
+Only classes of similar texts are sought, so texts already known to be in one
+class aren't compared.  A first pass over a few sketches brings most copies
+together, and a second one looks at what else shares any sketch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netusage.llm.blocks import pairs_of_blocks
 from netusage.llm.components import connected_components
 from netusage.llm.edit_distance import edit_distance, edit_distances
 from netusage.llm.words import bounded_batches, mix, word_hashes
 from netusage.session import new_work_dir, shared_dir
 from netusage.sources.tables import read_table
 
-#: Words in a run, runs in a sketch, and sketches of a text.  With a fifth of the words
-#: replaced at random places, two texts share a fifth of their runs, and one of 16 runs
-#: drawn alike in 97 % of cases; sketches of two runs would have to be 70 for that.
-RUN = 5
-RUNS = 1
-SKETCHES = 16
+#: Words in a run, and sketches of a text.  With a fifth of the words replaced at random places,
+#: two texts of 300 words share a third of their runs, and one of 32 sketches in 98 % of cases.
+RUN = 3
+SKETCHES = 32
+#: Texts of up to so many words have few runs that a change leaves whole, and get sketches of single words too.
+SHORT, SHORT_SKETCHES = 60, 8
+#: The sketches of either kind that the first pass looks at.
+FIRST = 4
 #: Least share of words that an alignment leaves unchanged.
 SIMILARITY = 0.8
 #: Texts compared in one piece of work; larger groups are dealt out in pairs of blocks.
 BLOCK = 1000
 
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, SKETCHES, np.uint64)
+_ORDERS = np.random.default_rng(7).integers(1, 1 << 31, SKETCHES, np.uint32) * np.uint32(2) + np.uint32(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: The bits of a sketch that hold its place among a text's sketches.
-_PLACE = 255
+#: The bits of a sketch that hold its place among a text's sketches; those of single words start halfway.
+_PLACE = 127
 
 
 def most_edits(words: np.ndarray) -> np.ndarray:
@@ -72,202 +77,214 @@ def numbered_runs(words: np.ndarray, bounds: np.ndarray, run: int = RUN) -> tupl
     return mix((runs ^ mix(text.astype(np.uint64))) + number * _ODD), ends
 
 
-def sketches(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of SKETCHES hashes for each text; texts need one run at least."""
-    starts, places = bounds[:-1], np.arange(len(runs))
-    text = np.repeat(np.arange(len(starts)), np.diff(bounds))
-    found = np.empty((len(starts), SKETCHES), np.uint64)
-    for k, seed in enumerate(_SEEDS):
-        order = mix(runs ^ seed)
-        at = []
-        for _ in range(RUNS):
-            least = np.minimum.reduceat(order, starts)
-            here = np.flatnonzero(order == least[text])
-            here = here[np.unique(text[here], return_index=True)[1]]
-            at.append(here)
-            order[here] = np.uint64(2**64 - 1)
-        value = np.full(len(starts), seed)
-        for here in np.sort(np.array(at), axis=0):
-            value = mix(value * _ODD + runs[here])
-        found[:, k] = value & np.uint64(~_PLACE & (2**64 - 1)) | np.uint64(k)
+def sketches(runs: np.ndarray, bounds: np.ndarray, n: int = SKETCHES, place: int = 0) -> np.ndarray:
+    """A row of ``n`` hashes for each text, numbered from ``place``; texts need one run at least."""
+    starts, counts = bounds[:-1], np.diff(bounds)
+    short = (runs >> np.uint64(32)).astype(np.uint32)
+    found = np.empty((len(starts), n), np.uint64)
+    for k in range(n):
+        order, ends = short * _ORDERS[k], []
+        for _ in range(2):
+            here = np.flatnonzero(order == np.repeat(np.minimum.reduceat(order, starts), counts))
+            if len(here) > len(starts):
+                here = here[np.searchsorted(here, starts)]
+            ends.append(here)
+            # A text of one run has only this to offer again.
+            order[here] = np.uint32(2**32 - 1)
+        value = mix(mix(runs[np.minimum(*ends)] + np.uint64(k)) * _ODD + runs[np.maximum(*ends)])
+        found[:, k] = value & np.uint64(~_PLACE & (2**64 - 1)) | np.uint64(place + k)
     return found
 
 
-def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's sketches as rows (bucket, words, text_id), with its number of words."""
-    for batch in (part for whole in batches for part in bounded_batches(whole, "text", 2 << 20)):
-        words, bounds = word_hashes(batch.column("text"))
-        runs, ends = numbered_runs(words, bounds)
-        some = np.flatnonzero(np.diff(ends))
-        if not len(some):
-            continue
-        keys = sketches(runs, np.append(ends[some], ends[-1]))
-        each = (np.repeat(x[some], SKETCHES) for x in (np.diff(bounds), batch.column("text_id").to_numpy()))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *map(pa.array, each)], names=["bucket", "words", "text_id"])
-
+def text_sketches(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All sketches of all texts, and the text of each."""
+    found, texts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    lengths = np.diff(bounds)
+    for run, n, place, wanted in ((RUN, SKETCHES, 0, lengths > 0), (1, SHORT_SKETCHES, (_PLACE + 1) // 2, (lengths > 0) & (lengths <= SHORT))):
+        some = np.flatnonzero(wanted)
+        if len(some):
+            inside = np.repeat(wanted, lengths)
+            keys = sketches(*numbered_runs(words[inside], np.append(0, np.cumsum(lengths[some])), run), n, place)
+            found.append(keys.ravel())
+            texts.append(np.repeat(some, n))
+    return np.concatenate(found), np.concatenate(texts)
 
-_GROUPS = "group long, place long, side long, text_id long"
 
+def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's sketches as rows (bucket, words, text_id), with its number of words; copies within a batch count once."""
+    for whole in batches:
+        first = np.unique(whole.column("text_id").to_numpy(), return_index=True)[1]
+        for batch in bounded_batches(whole.take(pa.array(np.sort(first))), "text", 1 << 20):
+            words, bounds = word_hashes(batch.column("text"))
+            keys, text = text_sketches(words, bounds)
+            columns = keys.view(np.int64), np.diff(bounds)[text], batch.column("text_id").to_numpy()[text]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "words", "text_id"])
 
-def _groups_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by bucket, number of words and text, the groups of different texts in one bucket.
 
-    Where the number of words rises by more than the edits allowed, a new group
-    begins: no text before is similar to one after.
+def texts_that_meet(texts: DataFrame) -> DataFrame:
+    """Rows (run, first, text_id) of different texts that share a sketch and are close in length.
 
-    A group is named by its texts, so that one that meets in several buckets can
-    be told to be the same.  Larger ones than BLOCK are cut into blocks, and each
-    block and each pair of blocks is a group; the texts of a pair have two sides.
+    A bucket is cut where the number of words rises by more than the edits allowed: no
+    text before is similar to one after.  ``first`` marks the sketches of the first pass.
     """
-    key, size, text = (np.empty(0, np.int64) for _ in range(3))
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            more = (batch.column(c).to_numpy() for c in ("bucket", "words", "text_id"))
-            key, size, text = (np.concatenate(x) for x in zip((key, size, text), more, strict=True))
-        whole = len(key) if batch is None or not len(key) else int(np.searchsorted(key, key[-1]))
-        k, w, x = key[:whole], size[:whole], text[:whole]
-        key, size, text = key[whole:], size[whole:], text[whole:]
-        if not whole:
-            continue
-        new = np.concatenate([[True], (k[1:] != k[:-1]) | (x[1:] != x[:-1])])
-        k, w, x = k[new], w[new], x[new]
-        starts = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (w[1:] - w[:-1] > most_edits(w[1:]))]))
-        counts = np.diff(np.append(starts, len(k)))
-        names = np.add.reduceat(mix(x.view(np.uint64)), starts)
-        usual = np.repeat((counts > 1) & (counts <= BLOCK), counts)
-        found = [(np.repeat(names, counts)[usual], k[usual] & _PLACE, np.zeros(usual.sum(), np.int64), x[usual])]
-        for at, n, name in zip(*(v[counts > BLOCK] for v in (starts, counts, names)), strict=True):
-            blocks = np.split(x[at : at + n], range(BLOCK, n, BLOCK))
-            for i, one in enumerate(blocks):
-                for j, other in enumerate(blocks[i:], i):
-                    shorter, longer = w[at + i * BLOCK + len(one) - 1], w[at + j * BLOCK]
-                    if longer - shorter > most_edits(longer):
-                        break
-                    both = one if i == j else np.concatenate([one, other])
-                    group = mix(np.full(len(both), name) + np.uint64(i * len(blocks) + j + 1))
-                    found.append((group, np.full(len(both), k[at] & _PLACE), (np.arange(len(both)) >= len(one)).astype(np.int64), both))
-        group, *others = (np.concatenate(column) for column in zip(*found, strict=True))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(group.view(np.int64)), *map(pa.array, others)], names=["group", "place", "side", "text_id"]
-        )
-
-
-def candidate_groups(texts: DataFrame) -> DataFrame:
-    """Groups of different texts that share a sketch, each with the place of the first sketch for which it meets."""
-    met = (
-        texts.mapInArrow(_bucket_keys, "bucket long, words long, text_id long")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "words", "text_id")
-        .mapInArrow(_groups_that_meet, _GROUPS)
-    )
-    return met.groupBy("group", "text_id").agg(F.min("place").alias("place"), F.min("side").alias("side"))
-
-
-def compare_group(words: list[np.ndarray], numbered: list[np.ndarray], keys: np.ndarray, place: int, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text of a group, the first text it is tied to through similar ones, and how many are similar to it.
-
-    ``numbered`` has each text's words with their occurrence numbers, ``keys`` its
-    sketches.  Pairs that share an earlier sketch than ``place`` are left to the
-    group of that one, so that each pair counts once.
-
-    Every other pair is decided, but few are aligned: words that only one text
-    has bound the distance from below, and two texts' distances to a third one
-    bound it from above.
+    keys = texts.mapInArrow(_bucket_keys, "bucket long, words long, text_id long")
+    by_length = Window.partitionBy("bucket").orderBy("words", "text_id")
+    most = F.floor(F.col("words") * (1 - SIMILARITY) + 1e-9)
+    cut = F.coalesce(F.col("words") - F.lag("words").over(by_length) > most, F.lit(True))
+    again = F.coalesce(F.lag("text_id").over(by_length) == F.col("text_id"), F.lit(False))
+    rows = keys.withColumns({"cut": cut, "again": again})
+    number = F.sum(F.col("cut").cast("int")).over(by_length.rowsBetween(Window.unboundedPreceding, 0))
+    alone = F.col("cut") & F.coalesce(F.lead("cut").over(by_length), F.lit(True))
+    rows = rows.withColumns({"number": number, "alone": alone}).where("not again and not alone")
+    place = F.col("bucket").bitwiseAND(F.lit((_PLACE + 1) // 2 - 1))
+    return rows.select(F.xxhash64("bucket", "number").alias("run"), (place < FIRST).alias("first"), "text_id")
+
+
+def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """The classes (numbers) of texts, after all classes that hold similar texts are joined; ``home`` has those known before.
+
+    One text after another is compared with those of other classes, starting
+    from the smallest class.  When only texts of the largest class are left, every pair across
+    classes has been decided.  Where there are two sides, texts only meet those of the other.
+
+    Words that only one text has bound the distance from below, and spare most alignments of unlike texts.
     """
-    n = len(words)
+    n, home = len(words), home.copy()
     lengths = np.array([len(x) for x in words])
-    todo = side[:, None] != side if side.any() else ~np.eye(n, dtype=bool)
-    for earlier in keys.T[:place]:
-        todo &= earlier[:, None] != earlier
-    left, similar, home = todo.sum(1), np.zeros(n, np.int64), np.arange(n)
-    _, ids = np.unique(np.concatenate(numbered), return_inverse=True)
     ends = np.cumsum(lengths)
-    starts, present = ends - lengths, np.zeros(ids.max() + 1, bool)
-    while left.any():
-        centre = int(left.argmax())
-        own = ids[starts[centre] : ends[centre]]
-        present[own] = True
+    starts = ends - lengths
+    numbered, _ = numbered_runs(np.concatenate(words).astype(np.uint64), np.append(0, ends), 1)
+    _, ids = np.unique(numbered, return_inverse=True)
+    present, waiting = np.zeros(len(numbered) + 1, bool), np.ones(n, bool)
+    two_sides = side.any()
+    while True:
+        sizes = np.bincount(home, minlength=n)
+        left = np.flatnonzero(waiting & (home != sizes.argmax()))
+        if not len(left):
+            return home
+        centre = left[sizes[home[left]].argmin()]
+        waiting[centre] = False
         longest = np.maximum(lengths, lengths[centre])
         most = most_edits(longest)
-        likely = todo[centre] & (longest - np.add.reduceat(present[ids], starts, dtype=np.int64) <= most)
-        present[own] = False
-        left -= todo[centre]
-        left[centre] = 0
-        todo[centre] = todo[:, centre] = False
-        others = np.flatnonzero(likely)
-        if len(others) >= 8 and lengths[centre] <= 1000:
-            away = edit_distances(words[centre], [words[i] for i in others], int(most[others].max()))
-        else:
-            found = (edit_distance(words[centre], words[i], int(most[i])) for i in others)
-            away = np.array([most[i] + 1 if x is None else x for i, x in zip(others, found, strict=True)], np.int64)
-        near, away = others[away <= most[others]], away[away <= most[others]]
-        if not len(near):
+        likely = (home != home[centre]) & (abs(lengths - lengths[centre]) <= most)
+        if two_sides:
+            likely &= side != side[centre]
+        if not likely.any():
             continue
-        similar[near] += 1
-        similar[centre] += len(near)
-        tied = np.unique(home[np.append(near, centre)])
-        if len(tied) > 1:
-            home[np.isin(home, tied)] = tied[0]
-        sure = near[(left[near] > 0) & (2 * away <= most_edits(lengths[near].min()))]
-        both = np.ix_(sure, sure)
-        decided = todo[both].sum(1)
-        todo[both] = False
-        similar[sure] += decided
-        left[sure] -= decided
-    return home, similar
+        own = ids[starts[centre] : ends[centre]]
+        present[own] = True
+        likely &= longest - np.add.reduceat(present[ids], starts, dtype=np.int64) <= most
+        present[own] = False
+        others, step = np.flatnonzero(likely), 16
+        while len(others):
+            part, others = others[:step], others[step:]
+            if len(part) >= 8 and lengths[centre] <= 1000:
+                near = part[edit_distances(words[centre], [words[i] for i in part], int(most[part].max())) <= most[part]]
+            else:
+                near = part[[edit_distance(words[centre], words[i], int(most[i])) is not None for i in part]]
+            if len(near):
+                tied = np.unique(home[np.append(near, centre)])
+                home[np.isin(home, tied)] = tied[0]
+                others = others[home[others] != home[centre]]
+            step = 128
+
+
+_COMPARED = "group long, side long, class long, text_id long, words array<int>"
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by group, each text (a) that has similar ones, one it is tied to (b), and their number."""
+    """From rows sorted by group, links (a, b) that tie the texts of classes with similar texts."""
+
+    def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        words = [x for part in parts for x in _lists(part.column("words"))]
+        side, known, text = (np.concatenate([part.column(c).to_numpy() for part in parts]) for c in ("side", "class", "text_id"))
+        _, first, home = np.unique(known, return_index=True, return_inverse=True)
+        joined = tie_similar(words, home, side)
+        moved = np.flatnonzero(joined[first] != np.arange(len(first)))
+        ends = text[first[moved]], text[first[joined[first[moved]]]]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in ends], names=["a", "b"])
+
+    group, parts = None, []
+    for batch in batches:
+        keys = batch.column("group").to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
+        for at, end in zip(starts, [*starts[1:], len(keys)], strict=True):
+            if keys[at] != group and parts:
+                yield links(parts)
+                parts = []
+            group = keys[at]
+            parts.append(batch.slice(at, end - at))
+    if parts:
+        yield links(parts)
+
+
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The lists of a column as arrays."""
+    ends = column.offsets.to_numpy() - column.offsets[0].as_py()
+    return np.split(column.flatten().to_numpy(), ends[1:-1]) if len(column) else []
+
+
+def _short_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as lists of 32-bit hashes of their words, enough to tell the words of a few texts apart."""
+    for batch in (part for whole in batches for part in bounded_batches(whole, "text")):
+        words, bounds = word_hashes(batch.column("text"))
+        short = pa.array((words >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), short)
+        yield pa.RecordBatch.from_arrays([batch.column("text_id"), lists], names=["text_id", "words"])
 
-    def result(rows: list[tuple]) -> list[tuple[int, int, int]]:
-        ids, words, numbered, keys, places, sides = zip(*rows, strict=True)
-        home, similar = compare_group(words, numbered, np.array(keys), places[0], np.array(sides))
-        return [(ids[i], ids[home[i]], int(similar[i])) for i in np.flatnonzero(similar)]
 
-    def as_links(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        columns = zip(*found, strict=True) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["a", "b", "n"])
+def _links_within(meetings: DataFrame, texts: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """Links of similar texts among those that meet.
 
-    group, rows = None, []
-    for batch in (part for whole in batches for part in bounded_batches(whole, "text", 2 << 20)):
-        found = []
-        words, bounds = word_hashes(batch.column("text"))
-        numbered, _ = numbered_runs(words, bounds, 1)
-        keys = sketches(*numbered_runs(words, bounds)) if batch.num_rows else []
-        columns = (batch.column(c).to_pylist() for c in ("group", "text_id", "place", "side"))
-        for i, (here, text_id, place, side) in enumerate(zip(*columns, strict=True)):
-            if here != group:
-                found += result(rows) if rows else []
-                group, rows = here, []
-            part = slice(bounds[i], bounds[i + 1])
-            rows.append((text_id, words[part], numbered[part], keys[i], place, side))
-        yield as_links(found)
-    yield as_links(result(rows) if rows else [])
+    Without ``classes`` (text_id, class), crowded runs are only cut into blocks.  With them, runs
+    of a single class are left out, and the blocks of crowded ones meet in pairs.
+    """
+    if classes is None:
+        meetings = meetings.withColumn("class", F.col("text_id"))
+    else:
+        meetings = meetings.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+    # Texts that meet in several runs are compared once: a group is named by its texts.
+    name = F.bit_xor(F.xxhash64("text_id")).alias("name")
+    sizes = meetings.groupBy("run").agg(F.count("*").alias("n"), name, F.min("class").alias("low"), F.max("class").alias("high"))
+    placed = meetings.join(sizes.where("low != high").drop("low", "high"), "run")
+    usual = placed if classes is None else placed.where(F.col("n") <= BLOCK)
+    block = F.expr(f"pmod(xxhash64(text_id, run), ceil(n / {BLOCK}))")
+    group = F.when(F.col("n") <= BLOCK, F.col("name")).otherwise(F.xxhash64("run", block))
+    groups = usual.select(group.alias("group"), F.lit(0).cast("long").alias("side"), "class", "text_id").distinct()
+    if classes is not None:
+        crowded = placed.where(F.col("n") > BLOCK).select(F.col("run").alias("bucket"), F.col("text_id").alias("node"))
+        pairs = pairs_of_blocks(crowded, classes.withColumnRenamed("text_id", "node"), BLOCK).withColumnRenamed("node", "text_id")
+        pairs = pairs.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+        groups = groups.unionByName(pairs.select("group", "side", "class", "text_id"))
+    rows = groups.join(texts, "text_id").select(*[c.split()[0] for c in _COMPARED.split(", ")])
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(_compared, "a long, b long")
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
-    """Rows (a, b, n) of hashes of texts: a has n similar texts in one group, and is tied to b through them.
-
-    All links together connect all similar texts that share a sketch; a text's
-    similar ones are the sum of its n.  A text may be tied to itself.
+    """The class (text_id, class) of every text that is similar to another.
 
-    ``docs`` has ``text_id`` (a hash of the text), ``row_id`` (a hash of the text and
-    the document's id, so that copies of one text are spread out) and ``text``.
+    Classes are those of comparing all pairs of texts that share a sketch.  ``docs`` has ``text_id``
+    (a hash of the text), ``row_id`` (a hash of the text and the document's id, so
+    that copies of one text are spread out) and ``text``.
     """
     spark = docs.sparkSession
+    at = new_work_dir(spark, "meetings")
+    texts_that_meet(docs.select("text_id", "text")).write.parquet(at)
+    meetings = spark.read.schema("run long, first boolean, text_id long").parquet(at)
     rows = docs.groupBy("text_id").agg(F.min("row_id").alias("row_id"))
-    at = new_work_dir(spark, "candidates")
-    candidate_groups(docs.select("text_id", "text")).write.parquet(at)
-    groups = spark.read.schema(_GROUPS).parquet(at)
-    nodes = groups.select("text_id").distinct()
-    texts = docs.select("row_id", "text").join(nodes.join(rows, "text_id"), "row_id").dropDuplicates(["text_id"])
-    return (
-        groups.join(texts.select("text_id", "text"), "text_id")
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(_compared, "a long, b long, n long")
-    )
+    wanted = rows.join(meetings.select("text_id").distinct(), "text_id")
+    texts = docs.select("row_id", "text").join(wanted, "row_id").select("text_id", "text")
+    at = new_work_dir(spark, "words")
+    texts.mapInArrow(_short_words, "text_id long, words array<int>").write.parquet(at)
+    # Rows that are alike in text and id are there several times.
+    texts = spark.read.schema("text_id long, words array<int>").parquet(at).dropDuplicates(["text_id"])
+
+    def classes(links: DataFrame) -> DataFrame:
+        return connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("class"))
+
+    first = _links_within(meetings.where("first").drop("first"), texts, None).checkpoint()
+    rest = _links_within(meetings.drop("first"), texts, classes(first).checkpoint()).checkpoint()
+    return classes(first.unionByName(rest))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -278,38 +295,32 @@ def _members(docs: DataFrame) -> DataFrame:
     """The ids of all rows with what is known of their class."""
     shared_dir(docs.sparkSession)
     ids = _identified(docs.select("doc_id", "text"))
-    links = similar_texts(ids).checkpoint()
-    classes = connected_components(links).withColumnsRenamed({"node": "text_id", "component": "class"})
-    counts = links.groupBy(F.col("a").alias("text_id")).agg(F.sum("n").alias("n_links"))
     texts = ids.groupBy("text_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    texts = texts.join(classes, "text_id", "left").join(counts, "text_id", "left")
-    texts = texts.withColumns({"class": F.coalesce("class", "text_id"), "n_links": F.coalesce("n_links", F.lit(0))})
+    texts = texts.join(similar_texts(ids), "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
     whole = texts.groupBy("class").agg(F.min("first").alias("class_id"), F.sum("n").alias("n_class"))
     return ids.select("doc_id", "text_id", "row_id").join(texts.join(whole, "class").drop("first", "n"), "text_id")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row for every row of ``docs``: its class of near copies and its links.
+    """One row for every row of ``docs``: its class of near copies.
 
-    Columns: ``doc_id``; ``class_id``, the least document id of the class;
-    ``n_links``, how many different texts were found similar to this one;
-    ``n_class``, the rows in the class; ``kept``, whether ``doc_id`` is the
-    class's least id, which repeated rows share.
+    Columns: ``doc_id``; ``class_id``, the least document id of the class; ``n_class``,
+    the rows in the class; ``kept``, whether ``doc_id`` is the class's least id,
+    which repeated rows share.
 
     Equal texts are always one class, so are all null and all empty texts.
     Case and punctuation don't count as differences between texts that have
     words.  Documents without an id stay only if their whole class has none.
     """
-    return _members(docs).select(
-        "doc_id", "class_id", "n_links", "n_class", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
-    )
+    return _members(docs).select("doc_id", "class_id", "n_class", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each class of near copies, the one with the least id; all columns stay."""
-    kept = _members(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class").agg(F.min("row_id").alias("_kept"))
-    keyed = docs.withColumn("_row", F.xxhash64("text", "doc_id"))
-    return keyed.join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    kept = _members(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class").agg(F.min("row_id").alias("kept"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64("text", "doc_id").alias("row_id"))
+    rows = rows.join(kept, F.col("row_id") == F.col("kept"), "left_semi").dropDuplicates(["row_id"])
+    return rows.select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

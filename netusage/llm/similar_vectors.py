@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netusage.llm.blocks import pairs_of_blocks
 from netusage.llm.components import connected_components
 from netusage.llm.words import mix
 from netusage.session import new_work_dir
@@ -176,29 +177,6 @@ def _balls(hashed: DataFrame, crowded: DataFrame, least: float) -> DataFrame:
     return inside.groupBy("node").agg(F.max_by("bucket", F.struct("n", "bucket")).alias("ball"))
 
 
-def _groups(members: DataFrame, balls: DataFrame, block: int) -> DataFrame:
-    """Groups (bucket, group, side, node) in which the vectors of crowded buckets meet in pairs of blocks.
-
-    Vectors of a bucket's largest ball needn't meet each other, so their blocks are only paired with blocks of others.
-    """
-    members = members.join(balls, "node", "left")
-    core = members.where("ball is not null").groupBy("bucket", "ball").agg(F.count("*").alias("n"))
-    core = core.groupBy("bucket").agg(F.max_by("ball", F.struct("n", "ball")).alias("core"))
-    members = members.join(core, "bucket", "left").withColumn("inner", F.coalesce(F.col("ball") == F.col("core"), F.lit(False)))
-    blocks = lambda counted: F.ceil(F.count(F.when(counted, 1)) / block)
-    sizes = members.groupBy("bucket").agg(blocks(~F.col("inner")).alias("outer_blocks"), blocks(F.col("inner")).alias("inner_blocks"))
-    dealt = members.join(sizes, "bucket").where("outer_blocks > 0")
-    dealt = dealt.withColumn("own", F.expr("pmod(xxhash64(node), if(inner, inner_blocks, outer_blocks)) + if(inner, outer_blocks, 0)"))
-    others = F.expr("sequence(0L, if(inner, outer_blocks, outer_blocks + inner_blocks) - 1)")
-    pairs = dealt.select("bucket", "node", "own", F.explode(others).alias("other"))
-    return pairs.select(
-        "bucket",
-        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
-        (F.col("own") > F.col("other")).cast("long").alias("side"),
-        "node",
-    )
-
-
 def similar_links(hashed: DataFrame, least: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """Rows (a, b, n): vector a has n similar ones, repeated ones counted each time, and is tied to b through them.
 
@@ -213,7 +191,7 @@ def similar_links(hashed: DataFrame, least: float = SIMILARITY, block: int = BLO
     with_balls = hashed.withColumn("ball", F.lit(0).cast("long"))
     if not crowded.isEmpty():
         balls = _balls(hashed, crowded, least).checkpoint()
-        groups = groups.unionByName(_groups(members.join(crowded.select("bucket"), "bucket"), balls, block))
+        groups = groups.unionByName(pairs_of_blocks(members.join(crowded.select("bucket"), "bucket"), balls.withColumnRenamed("ball", "class"), block))
         with_balls = hashed.join(balls, "node", "left").na.fill(0, ["ball"])
         inside = balls.join(hashed.select("node", "copies"), "node")
         whole = inside.groupBy("ball").agg(F.min("node").alias("b"), F.sum("copies").alias("all"))

@@ -65,50 +65,64 @@ def variant(rng, words, share):
     return [sentence(rng, 1) + "x" if i in gone else x for i, x in enumerate(words)]
 
 
-def similar_counts(texts):
-    """By brute force: how many others share a sketch with each text and align with it."""
+def sketched(texts):
+    """Words of texts, and the set of sketches of each."""
     words, bounds = word_hashes(pa.array(texts))
-    keys = near_duplicates.sketches(*near_duplicates.numbered_runs(words, bounds))
-    each = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    most = [[int(0.2 * max(len(a), len(b)) + 1e-9) for b in each] for a in each]
-    return [
-        sum(i != j and (keys[i] == keys[j]).any() and edit_distance(a, b, most[i][j]) is not None for j, b in enumerate(each))
-        for i, a in enumerate(each)
-    ]
-
-
-def test_all_similar_texts_of_a_family_are_counted(spark):
+    keys, text = near_duplicates.text_sketches(words, bounds)
+    found = [set() for _ in texts]
+    for key, i in zip(keys.tolist(), text.tolist(), strict=True):
+        found[i].add(key)
+    return [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], found
+
+
+def classes_of_all_pairs(texts):
+    """By brute force: the least text that each is tied to by pairs that share a sketch and align."""
+    words, keys = sketched(texts)
+    home = list(range(len(texts)))
+    for i, a in enumerate(words):
+        for j in range(i):
+            if home[i] != home[j] and keys[i] & keys[j]:
+                if edit_distance(a, words[j], int(0.2 * max(len(a), len(words[j])) + 1e-9)) is not None:
+                    low, high = sorted((home[i], home[j]))
+                    home = [low if x == high else x for x in home]
+    return home
+
+
+@pytest.mark.parametrize("block", [1000, 6])
+def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(11)
-    base = sentence(rng, 120).split()
-    texts = [" ".join(variant(rng, base, rng.choice([0.02, 0.08, 0.12]))) for _ in range(50)]
+    texts = []
+    for size, n in ((120, 40), (12, 30), (40, 30)):
+        base = sentence(rng, size).split()
+        texts += [" ".join(variant(rng, base, rng.choice([0.02, 0.08, 0.12, 0.2, 0.3]))) for _ in range(n)]
+    # Many unlike texts with a passage in common.
+    passage = sentence(rng, 30)
+    texts += [f"{passage} {sentence(rng, 40)}" for _ in range(30)]
     rows = near_duplicates.near_duplicate_classes(documents(spark, enumerate(texts))).collect()
-    assert [r.n_links for r in sorted(rows)] == similar_counts(texts)
+    assert [r.class_id for r in sorted(rows)] == classes_of_all_pairs(texts)
+
 
+def share_found(rng, n_words, change, n=400):
+    """The share of texts that have a sketch in common with their changed version."""
+    bases = [sentence(rng, n_words).split() for _ in range(n)]
+    _, keys = sketched([" ".join(x) for base in bases for x in (base, change(base))])
+    return sum(bool(a & b) for a, b in zip(keys[::2], keys[1::2], strict=True)) / n
 
-@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
-def test_texts_with_scattered_edits_share_a_sketch(share):
+
+@pytest.mark.parametrize("n_words", [10, 20, 40, 60, 80, 300])
+def test_texts_with_a_fifth_of_their_words_replaced_share_a_sketch(n_words):
     rng = random.Random(13)
-    bases = [sentence(rng, 300).split() for _ in range(400)]
-    texts = [" ".join(x) for base in bases for x in (base, variant(rng, base, share))]
-    keys = near_duplicates.sketches(*near_duplicates.numbered_runs(*word_hashes(pa.array(texts))))
-    assert (keys[::2] == keys[1::2]).any(1).mean() >= 0.95
-
-
-def test_groups_in_blocks_count_each_pair_once(monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
-    rng = random.Random(12)
-    base = sentence(rng, 120).split()
-    texts = pa.array([" ".join(variant(rng, base, 0.06)) for _ in range(40)])
-    batch = pa.RecordBatch.from_arrays([texts, pa.array(range(40))], names=["text", "text_id"])
-    keys = pa.Table.from_batches(near_duplicates._bucket_keys([batch])).sort_by([(x, "ascending") for x in ("bucket", "words", "text_id")])
-    groups = pa.Table.from_batches(near_duplicates._groups_that_meet(keys.combine_chunks().to_batches()))
-    groups = groups.group_by(["group", "text_id"]).aggregate([("place", "min"), ("side", "min")])
-    groups = groups.rename_columns(["group", "text_id", "place", "side"]).sort_by("group").combine_chunks()
-    groups = groups.append_column("text", texts.take(groups["text_id"].combine_chunks())).combine_chunks()
-    found = [0] * 40
-    for row in pa.Table.from_batches(near_duplicates._compared(groups.to_batches())).to_pylist():
-        found[row["a"]] += row["n"]
-    assert found == similar_counts(texts)
+    assert share_found(rng, n_words, lambda base: variant(rng, base, 0.2)) >= (0.95 if n_words >= 300 else 0.9)
+
+
+def test_moved_passages_share_fewer_sketches():
+    rng = random.Random(14)
+    base = sentence(rng, 600).split()
+    passages = [base[i : i + 30] for i in range(0, 600, 30)]
+    rng.shuffle(passages)
+    _, (one, moved) = sketched([" ".join(base), " ".join(w for p in passages for w in p)])
+    assert len(one & moved) < 0.7 * len(one)
 
 
 @pytest.mark.parametrize("block", [20_000, 3])
