@@ -140,25 +140,57 @@ def texts_that_meet(texts: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("bucket", "number").alias("run"), (place < FIRST).alias("first"), "text_id")
 
 
+class _SharedWords:
+    """Tells which texts of a group can have enough words in common to be similar.
+
+    Among the rarest words of each text, one more than may be missing, two similar
+    texts have at least one in common.  So texts that only share a frequent passage don't meet.
+    """
+
+    def __init__(self, words: list[np.ndarray], lengths: np.ndarray):
+        self.ends = np.cumsum(lengths)
+        self.starts = self.ends - lengths
+        numbered, _ = numbered_runs(np.concatenate(words).astype(np.uint64), np.append(0, self.ends), 1)
+        _, self.ids, counts = np.unique(numbered, return_inverse=True, return_counts=True)
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        order = np.lexsort((self.ids, counts[self.ids], text))
+        rare = np.arange(len(order)) - self.starts[text] <= most_edits(lengths)[text]
+        rare &= counts[self.ids[order]] > 1
+        self.rare_ids, rare_text = self.ids[order][rare], text[rare]
+        self.rare_ends = np.searchsorted(rare_text, np.arange(len(lengths) + 1))
+        by_id = np.argsort(self.rare_ids, kind="stable")
+        self.texts = rare_text[by_id]
+        self.places = np.searchsorted(self.rare_ids[by_id], np.arange(len(counts) + 1))
+        self.present = np.zeros(len(counts), bool)
+
+    def partners(self, centre: int, wanted: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """The ``wanted`` texts that share at least so many words with one of them."""
+        met = np.zeros(len(wanted), bool)
+        for i in self.rare_ids[self.rare_ends[centre] : self.rare_ends[centre + 1]].tolist():
+            met[self.texts[self.places[i] : self.places[i + 1]]] = True
+        found = np.flatnonzero(met & wanted)
+        own = self.ids[self.starts[centre] : self.ends[centre]]
+        self.present[own] = True
+        shared = [np.count_nonzero(self.present[self.ids[self.starts[i] : self.ends[i]]]) for i in found.tolist()]
+        self.present[own] = False
+        return found[np.array(shared, np.int64) >= least[found]]
+
+
 def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray) -> np.ndarray:
     """The classes (numbers) of texts, after all classes that hold similar texts are joined; ``home`` has those known before.
 
     One text after another is compared with those of other classes, starting
     from the smallest class.  When only texts of the largest class are left, every pair across
     classes has been decided.  Where there are two sides, texts only meet those of the other.
-
-    Words that only one text has bound the distance from below, and spare most alignments of unlike texts.
     """
     n, home = len(words), home.copy()
     lengths = np.array([len(x) for x in words])
-    ends = np.cumsum(lengths)
-    starts = ends - lengths
-    numbered, _ = numbered_runs(np.concatenate(words).astype(np.uint64), np.append(0, ends), 1)
-    _, ids = np.unique(numbered, return_inverse=True)
-    present, waiting = np.zeros(len(numbered) + 1, bool), np.ones(n, bool)
+    shared = _SharedWords(words, lengths)
+    # Texts without a rare word in common with any other have no similar one.
+    waiting = np.diff(shared.rare_ends) > 0
     two_sides = side.any()
+    sizes = np.bincount(home, minlength=n)
     while True:
-        sizes = np.bincount(home, minlength=n)
         left = np.flatnonzero(waiting & (home != sizes.argmax()))
         if not len(left):
             return home
@@ -166,16 +198,10 @@ def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray) ->
         waiting[centre] = False
         longest = np.maximum(lengths, lengths[centre])
         most = most_edits(longest)
-        likely = (home != home[centre]) & (abs(lengths - lengths[centre]) <= most)
+        wanted = home != home[centre]
         if two_sides:
-            likely &= side != side[centre]
-        if not likely.any():
-            continue
-        own = ids[starts[centre] : ends[centre]]
-        present[own] = True
-        likely &= longest - np.add.reduceat(present[ids], starts, dtype=np.int64) <= most
-        present[own] = False
-        others, step = np.flatnonzero(likely), 16
+            wanted &= side != side[centre]
+        others, step = shared.partners(centre, wanted, longest - most), 16
         while len(others):
             part, others = others[:step], others[step:]
             if len(part) >= 8 and lengths[centre] <= 1000:
@@ -185,6 +211,7 @@ def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray) ->
             if len(near):
                 tied = np.unique(home[np.append(near, centre)])
                 home[np.isin(home, tied)] = tied[0]
+                sizes = np.bincount(home, minlength=n)
                 others = others[home[others] != home[centre]]
             step = 128
 
@@ -246,13 +273,13 @@ def _links_within(meetings: DataFrame, texts: DataFrame, classes: DataFrame | No
     # Texts that meet in several runs are compared once: a group is named by its texts.
     name = F.bit_xor(F.xxhash64("text_id")).alias("name")
     sizes = meetings.groupBy("run").agg(F.count("*").alias("n"), name, F.min("class").alias("low"), F.max("class").alias("high"))
-    placed = meetings.join(sizes.where("low != high").drop("low", "high"), "run")
-    usual = placed if classes is None else placed.where(F.col("n") <= BLOCK)
+    sizes = sizes.where("low != high").drop("low", "high")
+    usual = meetings.join(sizes if classes is None else sizes.where(F.col("n") <= BLOCK), "run")
     block = F.expr(f"pmod(xxhash64(text_id, run), ceil(n / {BLOCK}))")
     group = F.when(F.col("n") <= BLOCK, F.col("name")).otherwise(F.xxhash64("run", block))
     groups = usual.select(group.alias("group"), F.lit(0).cast("long").alias("side"), "class", "text_id").distinct()
     if classes is not None:
-        crowded = placed.where(F.col("n") > BLOCK).select(F.col("run").alias("bucket"), F.col("text_id").alias("node"))
+        crowded = meetings.join(sizes.where(F.col("n") > BLOCK), "run").select(F.col("run").alias("bucket"), F.col("text_id").alias("node"))
         pairs = pairs_of_blocks(crowded, classes.withColumnRenamed("text_id", "node"), BLOCK).withColumnRenamed("node", "text_id")
         pairs = pairs.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
         groups = groups.unionByName(pairs.select("group", "side", "class", "text_id"))
