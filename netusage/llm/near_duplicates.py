@@ -122,10 +122,10 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def texts_that_meet(texts: DataFrame) -> DataFrame:
-    """Rows (run, first, text_id) of different texts that share a sketch and are close in length.
+    """Rows (run, text_id) of different texts that share a sketch and are close in length.
 
     A bucket is cut where the number of words rises by more than the edits allowed: no
-    text before is similar to one after.  ``first`` marks the sketches of the first pass.
+    text before is similar to one after.  A run has its sketch's place in its lowest bits.
     """
     keys = texts.mapInArrow(_bucket_keys, "bucket long, words long, text_id long")
     by_length = Window.partitionBy("bucket").orderBy("words", "text_id")
@@ -136,8 +136,7 @@ def texts_that_meet(texts: DataFrame) -> DataFrame:
     number = F.sum(F.col("cut").cast("int")).over(by_length.rowsBetween(Window.unboundedPreceding, 0))
     alone = F.col("cut") & F.coalesce(F.lead("cut").over(by_length), F.lit(True))
     rows = rows.withColumns({"number": number, "alone": alone}).where("not again and not alone")
-    place = F.col("bucket").bitwiseAND(F.lit((_PLACE + 1) // 2 - 1))
-    return rows.select(F.xxhash64("bucket", "number").alias("run"), (place < FIRST).alias("first"), "text_id")
+    return rows.select(F.expr(f"xxhash64(bucket, number) & ~{_PLACE}L | bucket & {_PLACE}L").alias("run"), "text_id")
 
 
 class _SharedWords:
@@ -176,12 +175,13 @@ class _SharedWords:
         return found[np.array(shared, np.int64) >= least[found]]
 
 
-def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray) -> np.ndarray:
+def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray, decided: np.ndarray) -> np.ndarray:
     """The classes (numbers) of texts, after all classes that hold similar texts are joined; ``home`` has those known before.
 
     One text after another is compared with those of other classes, starting
     from the smallest class.  When only texts of the largest class are left, every pair across
     classes has been decided.  Where there are two sides, texts only meet those of the other.
+    Two texts with an equal number in a column of ``decided`` are left to another group.
     """
     n, home = len(words), home.copy()
     lengths = np.array([len(x) for x in words])
@@ -201,6 +201,7 @@ def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray) ->
         wanted = home != home[centre]
         if two_sides:
             wanted &= side != side[centre]
+        wanted &= ~(decided == decided[centre]).any(1)
         others, step = shared.partners(centre, wanted, longest - most), 16
         while len(others):
             part, others = others[:step], others[step:]
@@ -216,17 +217,26 @@ def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray) ->
             step = 128
 
 
-_COMPARED = "group long, side long, class long, text_id long, words array<int>"
+def earlier_runs(runs: list[np.ndarray], place: int) -> np.ndarray:
+    """A row for each text, with its runs of each sketch before ``place``, or a number of its own where it meets no other."""
+    found = np.tile(-np.arange(1, len(runs) + 1)[:, None], place)
+    text, run = np.repeat(np.arange(len(runs)), [len(x) for x in runs]), np.concatenate(runs)
+    early = run & _PLACE < place
+    found[text[early], (run & _PLACE)[early]] = run[early]
+    return found
+
+
+_COMPARED = ["group", "side", "place", "class", "text_id", "words", "runs"]
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by group, links (a, b) that tie the texts of classes with similar texts."""
 
     def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        words = [x for part in parts for x in _lists(part.column("words"))]
+        words, runs = ([x for part in parts for x in _lists(part.column(c))] for c in ("words", "runs"))
         side, known, text = (np.concatenate([part.column(c).to_numpy() for part in parts]) for c in ("side", "class", "text_id"))
         _, first, home = np.unique(known, return_index=True, return_inverse=True)
-        joined = tie_similar(words, home, side)
+        joined = tie_similar(words, home, side, earlier_runs(runs, parts[0].column("place")[0].as_py()))
         moved = np.flatnonzero(joined[first] != np.arange(len(first)))
         ends = text[first[moved]], text[first[joined[first[moved]]]]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in ends], names=["a", "b"])
@@ -277,13 +287,16 @@ def _links_within(meetings: DataFrame, texts: DataFrame, classes: DataFrame | No
     usual = meetings.join(sizes if classes is None else sizes.where(F.col("n") <= BLOCK), "run")
     block = F.expr(f"pmod(xxhash64(text_id, run), ceil(n / {BLOCK}))")
     group = F.when(F.col("n") <= BLOCK, F.col("name")).otherwise(F.xxhash64("run", block))
-    groups = usual.select(group.alias("group"), F.lit(0).cast("long").alias("side"), "class", "text_id").distinct()
+    place = F.min(F.col("run").bitwiseAND(F.lit(_PLACE))).alias("place")
+    groups = usual.groupBy(group.alias("group"), F.lit(0).cast("long").alias("side"), "class", "text_id").agg(place)
     if classes is not None:
-        crowded = meetings.join(sizes.where(F.col("n") > BLOCK), "run").select(F.col("run").alias("bucket"), F.col("text_id").alias("node"))
+        crowded = meetings.join(sizes.where(F.col("n") > BLOCK), "run").select(F.col("run").alias("bucket"), F.col("text_id").alias("node")).checkpoint()
         pairs = pairs_of_blocks(crowded, classes.withColumnRenamed("text_id", "node"), BLOCK).withColumnRenamed("node", "text_id")
-        pairs = pairs.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
-        groups = groups.unionByName(pairs.select("group", "side", "class", "text_id"))
-    rows = groups.join(texts, "text_id").select(*[c.split()[0] for c in _COMPARED.split(", ")])
+        pairs = pairs.join(classes, "text_id", "left").withColumns(
+            {"class": F.coalesce("class", "text_id"), "place": F.col("bucket").bitwiseAND(F.lit(_PLACE))}
+        )
+        groups = groups.unionByName(pairs.select("group", "side", "class", "text_id", "place"))
+    rows = groups.join(texts, "text_id").select(*_COMPARED)
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(_compared, "a long, b long")
 
 
@@ -297,7 +310,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     at = new_work_dir(spark, "meetings")
     texts_that_meet(docs.select("text_id", "text")).write.parquet(at)
-    meetings = spark.read.schema("run long, first boolean, text_id long").parquet(at)
+    meetings = spark.read.schema("run long, text_id long").parquet(at)
     rows = docs.groupBy("text_id").agg(F.min("row_id").alias("row_id"))
     wanted = rows.join(meetings.select("text_id").distinct(), "text_id")
     texts = docs.select("row_id", "text").join(wanted, "row_id").select("text_id", "text")
@@ -305,12 +318,14 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     texts.mapInArrow(_short_words, "text_id long, words array<int>").write.parquet(at)
     # Rows that are alike in text and id are there several times.
     texts = spark.read.schema("text_id long, words array<int>").parquet(at).dropDuplicates(["text_id"])
+    texts = texts.join(meetings.groupBy("text_id").agg(F.collect_list("run").alias("runs")), "text_id")
 
     def classes(links: DataFrame) -> DataFrame:
         return connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("class"))
 
-    first = _links_within(meetings.where("first").drop("first"), texts, None).checkpoint()
-    rest = _links_within(meetings.drop("first"), texts, classes(first).checkpoint()).checkpoint()
+    place = F.col("run").bitwiseAND(F.lit((_PLACE + 1) // 2 - 1))
+    first = _links_within(meetings.where(place < FIRST), texts, None).checkpoint()
+    rest = _links_within(meetings, texts, classes(first).checkpoint()).checkpoint()
     return classes(first.unionByName(rest))
 
 
