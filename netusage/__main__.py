@@ -6,10 +6,10 @@ Jobs:
   write reports, archive and quarantine, print the status counts.
 * ``landing-folder --input DIR --output DIR [--run-at TIME]``: the same for a folder of
   landed files, without tables.
-* ``report-job --input ROOT --output DIR``: report every landed usage CSV
-  file under ``ROOT/landing`` as its own run; files with invalid lines fail.
-* ``ingest --notices DIR --tables DIR --output DIR --checkpoint DIR``:
-  process landing notices not yet seen, as the daily incremental run.
+* ``report-job --input ROOT --output DIR [--file NAME]``: report every landed usage CSV
+  file under ``ROOT/landing``, or only one, as its own run; files with invalid lines fail.
+* ``ingest --input ROOT --output DIR --checkpoint DIR``: process the files under
+  ``ROOT/landing`` not yet seen, as the daily incremental run.
 * ``query NAME --tables DIR [--limit N]``: show a named query's result.
 """
 
@@ -37,12 +37,11 @@ def _parser() -> argparse.ArgumentParser:
     report = jobs.add_parser("report-job", help="report landed usage files, one run per file")
     report.add_argument("--input", required=True, help="root folder holding landing/")
     report.add_argument("--output", required=True, help="folder for the report lines")
-    ingest = jobs.add_parser("ingest", help="incremental daily ingest of landing notices")
-    ingest.add_argument("--notices", required=True)
-    ingest.add_argument("--tables", required=True, help="folder with usage_lines")
+    report.add_argument("--file", help="report only this file, named by its path below landing/")
+    ingest = jobs.add_parser("ingest", help="incremental daily ingest of landed files")
+    ingest.add_argument("--input", required=True, help="root folder holding landing/")
     ingest.add_argument("--output", required=True)
     ingest.add_argument("--checkpoint", required=True)
-    ingest.add_argument("--max-files-per-trigger", type=int, default=None)
     query = jobs.add_parser("query", help="show a named query")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -68,18 +67,17 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "report-job":
         from netusage.plans.report_job import run_report_job
 
-        failed = run_report_job(spark, args.input, args.output).collect()
-        for row in failed:
-            print(f"failed: {row.path} ({row.invalid_lines} invalid lines)")
-        return 1 if failed else 0
+        folder = f"landing/{args.file}" if args.file else "landing"
+        failed = run_report_job(spark, args.input, args.output, folder)
+        n_failed = failed.count()
+        print(f"failed files: {n_failed}")
+        for row in failed.orderBy("path").take(20):
+            print(f"{row.path}: {row.invalid_lines} invalid lines")
+        return 1 if n_failed else 0
     elif args.job == "ingest":
-        from netusage.sources.tables import Landing
         from netusage.streaming.ingest import incremental_daily_ingest
 
-        status = incremental_daily_ingest(
-            spark, args.notices, Landing(spark, args.tables).lines, args.output, args.checkpoint,
-            max_files_per_trigger=args.max_files_per_trigger,
-        )
+        status = incremental_daily_ingest(spark, args.input, args.output, args.checkpoint)
         status.groupBy("status").count().orderBy("status").show()
     else:
         query = getattr(catalog, args.name, None)

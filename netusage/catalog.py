@@ -344,15 +344,15 @@ def delivery_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     _, out = _daily_batch(spark, data_dir)
-    return B.read_raw_lines(spark, f"{out}/archive")
+    return B.read_raw_lines(spark, out, B.ARCHIVE_FOLDER)
 
 
 def quarantine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     _, out = _daily_batch(spark, data_dir)
-    return B.read_raw_lines(spark, f"{out}/quarantine")
+    return B.read_raw_lines(spark, out, B.QUARANTINE_FOLDER)
 
 
 def rebuild_reports_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, then rebuild its archived reports from the archive alone."""
     _, out = _daily_batch(spark, data_dir)
-    return RB.rebuild_reports_from_archive(spark, f"{out}/archive")
+    return RB.rebuild_reports_from_archive(spark, out)

@@ -166,7 +166,8 @@ def feed_volume_forecast(slots: DataFrame, files: DataFrame, lines: DataFrame) -
     day = F.col("usage_day")
 
     def profile(known: Column) -> Column:
-        scale = F.median(F.when(known, F.col("volume"))) / F.sum(F.when(known, F.col("volume")))
+        # Without any volume so far, none is expected.
+        scale = F.try_divide(F.median(F.when(known, F.col("volume"))), F.sum(F.when(known, F.col("volume"))))
         sums = [F.sum(F.when(known, F.col(c))) for c in HOUR_COLUMNS]
         return F.array(*[F.greatest(F.coalesce(F.nullif(x * scale, F.lit(float("nan"))), F.lit(0.0)), F.lit(0.0)) for x in sums])
 

@@ -20,5 +20,6 @@ def rebuild_reports(archive: DataFrame) -> DataFrame:
     return aggregate_report(rows, REPORT_KEYS)
 
 
-def rebuild_reports_from_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return rebuild_reports(read_raw_lines(spark, archive_dir))
+def rebuild_reports_from_archive(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The reports of all archived deliveries of the daily job's output folder."""
+    return rebuild_reports(read_raw_lines(spark, output_dir))

@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netusage.plans.batch import write_partitioned
+from netusage.plans.outputs import write_partitioned
 
 COLUMNS = "SERVICE_ID string, records bigint, usage_days bigint, ul_volume double, dl_volume double"
 

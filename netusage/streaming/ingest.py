@@ -1,19 +1,14 @@
 """Incremental daily ingest.
 
-Landed objects arrive as a stream of notices (``path``, ``delivery_id``,
-``file_name``, ``length``, ``modified_at``), one file of notices per landed
-object, which the file source reads in landing order.  Runs happen daily at
-11:15 UTC and a file belongs to the first run at or after it landed.  Each
-(delivery, run) is judged exactly like a delivery of the daily batch job,
-over that run's files alone.
-
-Every micro-batch appends its notices to a file log, then re-judges each
-run it touched using all files logged for that run so far, and writes the
-results under a new version; readers take the newest version of each run.
-So a run whose files reach the job in several micro-batches still ends up
-judged on all of them, a replayed micro-batch rewrites the same partitions,
-and the checkpoint makes a restart neither repeat nor skip a file.  A
-trigger without new files runs no micro-batch and writes nothing.
+Landed files arrive as a stream.  Runs happen daily at 11:15 UTC and a file
+belongs to the first run at or after it landed.  Each (delivery, run) is judged
+exactly like a delivery of the daily batch job, over that run's files alone.
+
+Every micro-batch judges the runs it touches, on its own files and those that came
+for these runs in earlier micro-batches.  It reads no lines but theirs.  Its
+outputs replace the earlier ones of the same runs together, so a
+replayed micro-batch changes nothing, and the checkpoint makes a restart neither
+repeat nor skip a file.  Without new files nothing is written.
 """
 
 from __future__ import annotations
@@ -22,65 +17,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netusage.functions.dates import next_run_at, utc_stamp
-from netusage.plans.batch import process_units, read_status, write_partitioned
-from netusage.streaming.report import ANY_AGE
-
-NOTICE_SCHEMA = "path string, delivery_id string, file_name string, length bigint, modified_at timestamp"
-LOG_SCHEMA = "path string, delivery_id string, file_name string, run_stamp string, batch_id bigint"
+from netusage.plans.batch import FILES_SCHEMA, STATUS_SCHEMA, outputs, process_units, read_status
+from netusage.session import shared_dir
+from netusage.sources.landed_stream import stream_landed_files
+from netusage.sources.text_files import landed_lines
 
 
-def process_notices(batch: DataFrame, batch_id: int, lines: DataFrame, output_dir: str) -> None:
-    """Handle one micro-batch of landing notices."""
+def process_landed(batch: DataFrame, root: str, folder: str, output_dir: str) -> None:
+    """Handle one micro-batch of landed files."""
     spark = batch.sparkSession
-    assigned = batch.select(
-        "path",
-        "delivery_id",
-        "file_name",
-        utc_stamp(next_run_at(F.col("modified_at"), spark), spark).alias("run_stamp"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
-    write_partitioned(assigned, f"{output_dir}/file_log", ["batch_id"])
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{output_dir}/file_log")
-    stamps = [r.run_stamp for r in log.where(F.col("batch_id") == batch_id).select("run_stamp").distinct().collect()]
+    run_stamp = utc_stamp(next_run_at(F.col("modified_at"), spark), spark)
+    new = batch.withColumn("run_stamp", run_stamp).checkpoint()
+    stamps = [row.run_stamp for row in new.select("run_stamp").distinct().collect()]
     if not stamps:
         return
-    unit_files = log.where(F.col("run_stamp").isin(stamps)).dropDuplicates(["path"]).select(
-        "delivery_id", "run_stamp", "path", "file_name"
-    )
-    units = unit_files.select("delivery_id", "run_stamp").distinct()
-    unit_lines = lines.join(unit_files.select("path"), "path", "left_semi")
-    process_units(spark, units, unit_files, unit_lines, output_dir, stamps, version=batch_id)
+    earlier = outputs(spark, output_dir).read("files", FILES_SCHEMA).where(F.col("run_stamp").isin(stamps))
+    files = new.unionByName(earlier.join(new, ["path", "run_stamp"], "left_anti")).checkpoint()
+    lines = landed_lines(spark, root, folder, since=files.agg(F.min("modified_at")).first()[0])
+    lines = lines.join(files.select("path"), "path", "left_semi")
+    process_units(spark, files.select("delivery_id", "run_stamp").distinct(), files, lines, output_dir, stamps)
 
 
-def incremental_daily_ingest(
-    spark: SparkSession,
-    notices_dir: str,
-    lines: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Process every notice not yet handled, then return the status of all runs.
+def incremental_daily_ingest(spark: SparkSession, root: str, output_dir: str, checkpoint_dir: str, folder: str = "landing") -> DataFrame:
+    """Process every file under ``root/folder`` not yet handled, then return the status of all runs.
 
-    ``lines`` is the table of landed lines (``path``, ``file_name``,
-    ``line_no``, ``line``); each micro-batch keeps only the lines of its
-    own files.  Outputs are those of the daily batch job, versioned.
-    A notice is read however much older than the newest one it is.
+    A file's delivery is the two folders above it.  Outputs are those of the daily batch job.
     """
-    reader = spark.readStream.schema(NOTICE_SCHEMA).option("maxFileAge", ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    notices = reader.parquet(notices_dir)
+    shared_dir(spark)
+    out = outputs(spark, output_dir)
+    out.create("files", FILES_SCHEMA)
+    out.create("status", STATUS_SCHEMA)
     query = (
-        notices.writeStream.foreachBatch(lambda batch, batch_id: process_notices(batch, batch_id, lines, output_dir))
+        stream_landed_files(spark, root, folder)
+        .writeStream.foreachBatch(lambda batch, _: process_landed(batch, root, folder, output_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_ingest_status(spark, output_dir)
-
-
-def read_ingest_status(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One status row per (delivery, run): the newest judgement of each run."""
-    return read_status(spark, output_dir, versioned=True)
+    return read_status(spark, output_dir)

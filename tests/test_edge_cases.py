@@ -190,14 +190,14 @@ def test_daily_job_outcomes(spark):
     assert {(r.delivery_id, r.direction) for r in reports.collect()} == {
         ("f/pair", "UL"), ("f/pair", "DL"), ("f/bad_dl", "UL"), ("f/empty_dl", "UL")
     }
-    archive = B.read_raw_lines(spark, f"{out}/archive")
+    archive = B.read_raw_lines(spark, out)
     assert {r.delivery_id for r in archive.collect()} == {"f/pair", "f/empty_dl"}
-    quarantine = B.read_raw_lines(spark, f"{out}/quarantine")
+    quarantine = B.read_raw_lines(spark, out, "quarantine")
     assert quarantine.where(F.col("file_name").endswith(".txt")).count() == 0
     assert {r.delivery_id for r in quarantine.collect()} == {"f/one", "f/two_ul", "f/note", "f/full"}
     before = sorted(map(tuple, archive.collect()))
     B.run_daily_batch(spark, slots, files_df, lines, out)
-    assert sorted(map(tuple, B.read_raw_lines(spark, f"{out}/archive").collect())) == before
+    assert sorted(map(tuple, B.read_raw_lines(spark, out).collect())) == before
 
 
 def test_rerun_moves_a_delivery_from_archive_to_quarantine(spark):
@@ -208,12 +208,12 @@ def test_rerun_moves_a_delivery_from_archive_to_quarantine(spark):
     rows = [(f"landing/f/d/{name}", "f/d", name, 9, LANDED, None) for name in (ul, dl)]
     out = new_work_dir(spark, "rerun")
     B.run_daily_batch(spark, slots, _files(spark, rows), lines, out)
-    assert B.read_raw_lines(spark, f"{out}/archive").count() == 4
+    assert B.read_raw_lines(spark, out).count() == 4
     note = ("landing/f/d/note.txt", "f/d", "note.txt", 9, LANDED, None)
     B.run_daily_batch(spark, slots, _files(spark, [*rows, note]), lines, out)
     assert [r.status for r in B.read_status(spark, out).collect()] == ["quarantined"]
-    assert B.read_raw_lines(spark, f"{out}/archive").count() == B.read_reports(spark, out).count() == 0
-    assert B.read_raw_lines(spark, f"{out}/quarantine").count() == 4
+    assert B.read_raw_lines(spark, out).count() == B.read_reports(spark, out).count() == 0
+    assert B.read_raw_lines(spark, out, "quarantine").count() == 4
 
 
 def test_lines_with_very_many_surplus_fields(spark):

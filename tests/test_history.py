@@ -8,28 +8,31 @@ from datetime import datetime, timezone
 from support import duck, scale_dir
 from test_edge_cases import BASE, FILE_SCHEMA, HEADER, SLOT_SCHEMA, usage_lines
 from netusage import catalog as C
+from netusage.operators.history import feed_volume_forecast
 from netusage.operators.history_sql import DATED_CTE
 from netusage.plans import batch as B
 from netusage.plans.landing_folder import run_landing_folder
 from netusage.plans.statements import read_statements, write_statements
+from netusage.schema import HOUR_COLUMNS
 from netusage.session import new_work_dir
 
 UL, DL = (f"ACCT_IPV4_{d}_2022_01_21_000000000000.csv" for d in ("UL", "DL"))
 
-# Error of the mean of the training days, as the least that a forecast must come near to.
+# Error of the mean of the training days in all hours, as the least that a forecast must come near to.
 MEAN_ERROR_SQL = f"""WITH {DATED_CTE},
 last AS (SELECT CAST(max(due_at) AS DATE) - 1 AS d FROM delivery_slots),
-daily AS (SELECT feed_id, direction, usage_day, sum(MB_USAGE_05) AS v
-          FROM dated JOIN landing_files USING (path) JOIN delivery_slots USING (delivery_id)
-          WHERE isfinite(volume) GROUP BY ALL),
-fit AS (SELECT feed_id, direction, avg(v) AS mean FROM daily, last WHERE usage_day < d - 6 GROUP BY ALL)
+hourly AS (SELECT feed_id, direction, usage_day, unnest(range(24)) AS hour, unnest([{", ".join(HOUR_COLUMNS)}]) AS v
+           FROM dated JOIN landing_files USING (path) JOIN delivery_slots USING (delivery_id) WHERE isfinite(volume)),
+daily AS (SELECT feed_id, direction, usage_day, hour, sum(v) AS v FROM hourly GROUP BY ALL),
+fit AS (SELECT feed_id, direction, hour, avg(v) AS mean FROM daily, last WHERE usage_day < d - 6 GROUP BY ALL)
 SELECT sum(abs(coalesce(v, 0) - mean)), sum(coalesce(v, 0)) FROM fit CROSS JOIN last CROSS JOIN range(7) t(k)
-LEFT JOIN daily ON daily.feed_id = fit.feed_id AND daily.direction = fit.direction AND usage_day = d - CAST(k AS INTEGER)"""
+LEFT JOIN daily ON daily.feed_id = fit.feed_id AND daily.direction = fit.direction AND daily.hour = fit.hour
+                   AND usage_day = d - CAST(k AS INTEGER)"""
 
 
 def test_forecast_is_close_to_the_mean_or_better(spark):
     data_dir = scale_dir("sf0.1")
-    rows = C.feed_volume_forecast(spark, data_dir).where("hour = 5").collect()
+    rows = C.feed_volume_forecast(spark, data_dir).collect()
     known = [r for r in rows if r.actual is not None]
     assert len(rows) == 2 * len(known) > 0
     assert all(0 <= r.forecast < float("inf") for r in rows)
@@ -38,6 +41,15 @@ def test_forecast_is_close_to_the_mean_or_better(spark):
     assert sum(abs(r.actual - r.forecast) for r in known) <= 1.1 * error
 
 
+def test_nothing_is_forecast_for_a_feed_without_volume(spark):
+    due = datetime(2022, 2, 5, 11, 15, tzinfo=timezone.utc)
+    slots = spark.createDataFrame([("f1/a", "f1", due)], SLOT_SCHEMA)
+    files = spark.createDataFrame([(f"landing/f1/a/{UL}", "f1/a", UL, 1, due, None)], FILE_SCHEMA)
+    idle = ",".join(BASE.split(",")[:9] + ["0"] * 24)
+    rows = feed_volume_forecast(slots, files, usage_lines(spark, {f"landing/f1/a/{UL}": [HEADER, idle]})).collect()
+    assert len(rows) == 14 * 24 and {r.forecast for r in rows} == {0.0}
+
+
 def test_a_month_run_again_is_replaced_alone(spark):
     schema = "month string, SERVICE_ID string, records long, usage_days long, ul_volume double, dl_volume double"
     out = new_work_dir(spark, "statements")
