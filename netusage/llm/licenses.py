@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -117,7 +118,10 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                     for notice, pattern in patterns
                     for a, b, errors in close_places(text, notice, pattern)
                 ]
-                word_at = lambda place: text.count(" ", 0, place) - 1
+                # Every word has a space before it; they are looked up once for all places.
+                codes = text.encode("utf-32-le") if base or close else b""
+                spaces = np.flatnonzero(np.frombuffer(codes, np.uint32) == ord(" "))
+                word_at = lambda place: int(np.searchsorted(spaces, place)) - 1
                 starts = [word_at(a) for a, *_ in base]
                 spans = [
                     {"label": label, "first_word": word_at(a + (text[a] == " ")), "last_word": word_at(b - 1), "errors": errors}

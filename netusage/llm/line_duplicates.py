@@ -11,7 +11,7 @@ distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ FILTER_BITS = 1 << 26
 _EAST, _SOUTH = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}", r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 _WORD = rf"[{_EAST}]{{1,2}}|[{_SOUTH}]{{1,4}}|[\p{{L}}\p{{M}}\p{{N}}&&[^{_EAST}{_SOUTH}]]+"
 
+#: Lines of so few characters are found by what is left of them after deletions.
+_VERY_SHORT = 16
+
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
@@ -47,6 +50,21 @@ def _code_points(lines: list[str]) -> np.ndarray:
     return np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
 
 
+class _Substrings:
+    """Hashes of any parts of a sequence of code points."""
+
+    def __init__(self, codes: np.ndarray):
+        steps = np.full((2, len(codes) + 1), _ODD, np.uint64)
+        steps[1] = _INVERSE
+        steps[:, 0] = 1
+        power, self.inverse = np.cumprod(steps, axis=1, dtype=np.uint64)
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum((codes + np.uint64(1)) * power[:-1], out=self.sums[1:])
+
+    def hashes(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return mix((self.sums[first + size] - self.sums[first]) * self.inverse[first])
+
+
 def segment_keys(lines: list[str], edits: int = EDITS) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the segments that each line files or looks up, and the line of each key.
 
@@ -54,13 +72,7 @@ def segment_keys(lines: list[str], edits: int = EDITS) -> tuple[np.ndarray, np.n
     """
     sizes = np.array([len(x) for x in lines], np.int64)
     starts = np.cumsum(sizes) - sizes
-    total = int(sizes.sum())
-    steps = np.full((2, total + 1), _ODD, np.uint64)
-    steps[1] = _INVERSE
-    steps[:, 0] = 1
-    power, inverse = np.cumprod(steps, axis=1, dtype=np.uint64)
-    sums = np.zeros(total + 1, np.uint64)
-    np.cumsum((_code_points(lines) + np.uint64(1)) * power[:total], out=sums[1:])
+    parts = _Substrings(_code_points(lines))
     keys, owners, everyone = [], [], np.arange(len(lines))
     for shorter in range(edits + 1):
         length = sizes - shorter
@@ -72,7 +84,7 @@ def segment_keys(lines: list[str], edits: int = EDITS) -> tuple[np.ndarray, np.n
                 at = i * base + extra + moved
                 fits = (at >= 0) & (at + size <= sizes) & (base > 0)
                 first = (starts + at)[fits]
-                part = mix((sums[first + size[fits]] - sums[first]) * inverse[first])
+                part = parts.hashes(first, size[fits])
                 keys.append(mix(part + (length[fits] * (edits + 1) + i).astype(np.uint64)))
                 owners.append(everyone[fits])
     return np.concatenate(keys), np.concatenate(owners)
@@ -154,11 +166,86 @@ def link_lines(lines: list[np.ndarray], edits: int = EDITS) -> list[tuple[int, i
     return links
 
 
+def _without_common_ends(lines: list[np.ndarray]) -> list[np.ndarray]:
+    """Lines without the beginning and the end that all have in common; their distances stay the same."""
+    for _ in range(2):
+        size = min(map(len, lines))
+        same = (np.array([x[:size] for x in lines]) == lines[0][:size]).all(0)
+        common = size if same.all() else int(same.argmin())
+        lines = [x[common:][::-1] for x in lines]
+    return lines
+
+
+def _rare_buckets(lines: list[np.ndarray], edits: int) -> Iterator[np.ndarray]:
+    """Groups of lines such that any two within ``edits`` edits are in one of them.
+
+    Of any ``edits + 1`` separate parts of a line, one stands unchanged in each line that
+    close.  So each line is only looked up by the rarest of its parts.  Parts of very
+    short lines say little: two such lines are close only if they
+    come to the same after taking up to ``edits`` characters from each.
+    """
+    sizes = np.array([len(x) for x in lines])
+    starts = np.cumsum(sizes) - sizes
+    parts, everyone = _Substrings(np.concatenate(lines)), np.arange(len(lines))
+    keys, owners, own = [], [], []
+    for shorter in range(edits + 1):
+        length = sizes - shorter
+        n_parts = np.where(length >= 24, 8, edits + 1)
+        size = np.maximum(length, 0) // n_parts
+        for i in range(8):
+            for moved in range(-edits, edits + 1):
+                at = i * size + moved
+                fits = (i < n_parts) & (size > 0) & (at >= 0) & (at + size <= sizes)
+                part = parts.hashes((starts + at)[fits], size[fits])
+                keys.append(mix(part + (length[fits] * 8 + i).astype(np.uint64)))
+                owners.append(everyone[fits])
+                own.append((sizes[fits] > _VERY_SHORT) & (shorter == moved == 0))
+    keys, owners, own = np.concatenate(keys), np.concatenate(owners), np.concatenate(own)
+    _, keys, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    filed = np.flatnonzero(own)
+    filed = filed[np.lexsort((counts[keys[filed]], owners[filed]))]
+    first = np.searchsorted(owners[filed], owners[filed])
+    chosen = np.zeros(len(counts), bool)
+    chosen[keys[filed[np.arange(len(filed)) - first <= edits]]] = True
+    pairs = np.unique(np.stack([keys, owners])[:, chosen[keys]], axis=1)
+    ends = np.flatnonzero(np.append(pairs[0, 1:] != pairs[0, :-1], True)) + 1 if pairs.size else []
+    at = 0
+    for end in ends:
+        if end - at > 1:
+            yield pairs[1, at:end]
+        at = end
+    left: dict[bytes, list[int]] = {}
+    for line in np.flatnonzero(sizes <= _VERY_SHORT + edits).tolist():
+        text = lines[line].tobytes()
+        places = range(0, len(text), 4)
+        for gone in {p for n in range(edits + 1) for p in combinations(places, n)}:
+            cuts = [-4, *gone, len(text)]
+            left.setdefault(b"".join(text[a + 4 : b] for a, b in pairwise(cuts)), []).append(line)
+    yield from (np.unique(group) for group in left.values() if len(group) > 1)
+
+
+def link_group(lines: list[np.ndarray], edits: int = EDITS) -> list[tuple[int, int]]:
+    """As :func:`link_lines`, for many lines that may have much in common: only those that share rare parts are compared."""
+    if len(lines) <= 32:
+        return link_lines(lines, edits)
+    lines = _without_common_ends(lines)
+    links, seen = [], set()
+    for group in _rare_buckets(lines, edits):
+        name = group.tobytes()
+        if len(group) < 2 or name in seen:
+            continue
+        seen.add(name)
+        # A group that hardly shrinks is made of lines that differ in few places, most of them close to each other.
+        link = link_group if len(group) < 0.8 * len(lines) else link_lines
+        links += [(int(group[i]), int(group[j])) for i, j in link([lines[k] for k in group], edits)]
+    return links
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each group, from rows sorted by group."""
 
     def links(ids: list[int], lines: list[str]) -> list[tuple[int, int]]:
-        return [(ids[i], ids[j]) for i, j in link_lines([_code_points([x]) for x in lines])]
+        return [(ids[i], ids[j]) for i, j in link_group([_code_points([x]) for x in lines])]
 
     group, ids, lines = None, [], []
     for batch in batches:

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up texts, against results worked out by hand or brute force."""
 
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -197,6 +198,16 @@ def test_notices_with_typing_errors(spark):
     assert (got[3].n_words, got[3].score, got[4].labels) == (0, 0.0, "")
 
 
+def test_very_many_notices_in_one_text(spark):
+    n = 100_000
+    docs = documents(spark, [(1, "é apache license " * n), (2, None)])
+    start = time.monotonic()
+    found = {r.doc_id: r for r in licenses.find_notices(docs).drop("spans").collect()}
+    assert time.monotonic() - start < 60
+    assert (found[1].n_words, found[1].n_base, found[1].first_word, found[1].last_word) == (3 * n, n, 1, 3 * n - 2)
+    assert (found[2].n_words, found[2].n_base, found[2].first_word) == (0, 0, None)
+
+
 def test_recurring_branches_leave_pages_without_declared_parts(spark):
     html = "<body><div class=a><p>Home &amp; more</div><div class=b><p>Story {0}<p>Text  <b>{0}</b> goes on</div><div class=comments>no</div>"
     rows = [(i, f"http://h.example/{i}", html.format(i)) for i in range(20)] + [(20, None, None), (21, "x", "<article><nav>m</nav><h1>T</h1>a<br>b</article>z")]
