@@ -9,7 +9,7 @@ combination's weight to its tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netusage.session import shared_dir
@@ -50,15 +50,11 @@ def topic_of(words: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
     return F.when(F.size(hits) == 0, F.lit(OTHER_TOPIC)).otherwise(F.element_at(names, 1 - best["at"]))
 
 
-def _shares(cells: DataFrame, name: str, column: str) -> DataFrame:
-    return cells.groupBy(name).agg(F.sum(column).alias("share"))
-
-
 def smoothed_targets(cells: DataFrame, power: float = SMOOTHING) -> dict[str, DataFrame]:
     """For each dimension its values and their target shares, which add up to one."""
     targets = {}
     for name in DIMENSIONS:
-        raised = _shares(cells, name, "tokens").withColumn("share", F.pow("share", F.lit(power)))
+        raised = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share"))
         every = raised.agg(F.sum("share")).first()[0] or 1.0
         targets[name] = raised.select(name, (F.col("share") / every).alias("target"))
     return targets
@@ -79,7 +75,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     while True:
         gaps = []
         for name in DIMENSIONS:
-            cells = cells.join(_shares(cells, name, "weight"), name)
+            cells = cells.withColumn("share", F.sum("weight").over(Window.partitionBy(name)))
             gap = F.abs(F.col("share") - F.col(f"target_{name}")) if name != DIMENSIONS[-1] else F.lit(0.0)
             cells = cells.withColumns({"weight": F.col("weight") * F.col(f"target_{name}") / F.col("share"), f"gap_{name}": gap}).drop("share")
             gaps.append(f"gap_{name}")
