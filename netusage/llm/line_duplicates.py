@@ -136,12 +136,12 @@ def _groups_that_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def link_lines(lines: list[np.ndarray], edits: int = EDITS) -> list[tuple[int, int]]:
+def link_lines(lines: list[np.ndarray], edits: int = EDITS, most: int | None = None) -> list[tuple[int, int]] | None:
     """Links that connect all lines within ``edits`` edits, without comparing all pairs.
 
     Each line within ``edits`` of an earlier centre belongs to it; other lines become
     centres.  By the triangle inequality, a line more than twice as far from a
-    centre is close to none of its lines.
+    centre is close to none of its lines.  None if that takes over ``most`` centres.
     """
     links: list[tuple[int, int]] = []
     centres: list[tuple[int, list[tuple[int, int]]]] = []
@@ -161,6 +161,8 @@ def link_lines(lines: list[np.ndarray], edits: int = EDITS) -> list[tuple[int, i
                     break
         if home:
             home[0].append((y, home[1]))
+        elif len(centres) == most:
+            return None
         else:
             centres.append((y, []))
     return links
@@ -225,20 +227,16 @@ def _rare_buckets(lines: list[np.ndarray], edits: int) -> Iterator[np.ndarray]:
 
 
 def link_group(lines: list[np.ndarray], edits: int = EDITS) -> list[tuple[int, int]]:
-    """As :func:`link_lines`, for many lines that may have much in common: only those that share rare parts are compared."""
-    if len(lines) <= 32:
+    """As :func:`link_lines`, but many unlike lines with a part in common are only compared where they share rare parts too."""
+    # Many lines alike have few centres.
+    links = link_lines(lines, edits, most=32)
+    if links is not None:
+        return links
+    rest = _without_common_ends(lines)
+    groups = list(_rare_buckets(rest, edits))
+    if sum(len(group) ** 2 for group in groups) > len(lines) ** 2 / 4:
         return link_lines(lines, edits)
-    lines = _without_common_ends(lines)
-    links, seen = [], set()
-    for group in _rare_buckets(lines, edits):
-        name = group.tobytes()
-        if len(group) < 2 or name in seen:
-            continue
-        seen.add(name)
-        # A group that hardly shrinks is made of lines that differ in few places, most of them close to each other.
-        link = link_group if len(group) < 0.8 * len(lines) else link_lines
-        links += [(int(group[i]), int(group[j])) for i, j in link([lines[k] for k in group], edits)]
-    return links
+    return [(int(group[i]), int(group[j])) for group in groups for i, j in link_lines([rest[k] for k in group], edits)]
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
