@@ -38,8 +38,8 @@ SHORT, SHORT_SKETCHES = 60, 8
 FIRST = 4
 #: Least share of words that an alignment leaves unchanged.
 SIMILARITY = 0.8
-#: Texts compared in one piece of work; larger groups are dealt out in pairs of blocks.
-BLOCK = 1000
+#: Larger groups of texts are dealt out in pairs of blocks of so many.
+BLOCK = 250
 
 _ORDERS = np.random.default_rng(7).integers(1, 1 << 31, SKETCHES, np.uint32) * np.uint32(2) + np.uint32(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -175,13 +175,14 @@ class _SharedWords:
         return found[np.array(shared, np.int64) >= least[found]]
 
 
-def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray, decided: np.ndarray) -> np.ndarray:
+def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray, runs: np.ndarray, here: np.ndarray) -> np.ndarray:
     """The classes (numbers) of texts, after all classes that hold similar texts are joined; ``home`` has those known before.
 
     One text after another is compared with those of other classes, starting
     from the smallest class.  When only texts of the largest class are left, every pair across
     classes has been decided.  Where there are two sides, texts only meet those of the other.
-    Two texts with an equal number in a column of ``decided`` are left to another group.
+    Only texts with a common run meet, the first of which has to be one that is compared ``here``;
+    both have a row for each text and a column for each sketch.
     """
     n, home = len(words), home.copy()
     lengths = np.array([len(x) for x in words])
@@ -201,7 +202,8 @@ def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray, dec
         wanted = home != home[centre]
         if two_sides:
             wanted &= side != side[centre]
-        wanted &= ~(decided == decided[centre]).any(1)
+        common = runs == runs[centre]
+        wanted &= common.any(1) & here[centre][common.argmax(1)]
         others, step = shared.partners(centre, wanted, longest - most), 16
         while len(others):
             part, others = others[:step], others[step:]
@@ -217,26 +219,32 @@ def tie_similar(words: list[np.ndarray], home: np.ndarray, side: np.ndarray, dec
             step = 128
 
 
-def earlier_runs(runs: list[np.ndarray], place: int) -> np.ndarray:
-    """A row for each text, with its runs of each sketch before ``place``, or a number of its own where it meets no other."""
-    found = np.tile(-np.arange(1, len(runs) + 1)[:, None], place)
+def by_place(runs: list[np.ndarray], here: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of each text and what is known of them, in the column of their sketch.
+
+    Where a text meets no other, it has a number of its own.
+    """
+    found = np.tile(-np.arange(1, len(runs) + 1)[:, None], _PLACE + 1)
+    known = np.zeros(found.shape, bool)
     text, run = np.repeat(np.arange(len(runs)), [len(x) for x in runs]), np.concatenate(runs)
-    early = run & _PLACE < place
-    found[text[early], (run & _PLACE)[early]] = run[early]
-    return found
+    found[text, run & _PLACE] = run
+    known[text, run & _PLACE] = np.concatenate(here)
+    used = np.unique(run & _PLACE)
+    return found[:, used], known[:, used]
 
 
-_COMPARED = ["group", "side", "place", "class", "text_id", "words", "runs"]
+_COMPARED = ["group", "side", "circle", "class", "text_id", "words", "runs", "circles"]
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by group, links (a, b) that tie the texts of classes with similar texts."""
 
     def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        words, runs = ([x for part in parts for x in _lists(part.column(c))] for c in ("words", "runs"))
+        words, runs, circles = ([x for part in parts for x in _lists(part.column(c))] for c in ("words", "runs", "circles"))
+        circle = parts[0].column("circle")[0].as_py()
         side, known, text = (np.concatenate([part.column(c).to_numpy() for part in parts]) for c in ("side", "class", "text_id"))
         _, first, home = np.unique(known, return_index=True, return_inverse=True)
-        joined = tie_similar(words, home, side, earlier_runs(runs, parts[0].column("place")[0].as_py()))
+        joined = tie_similar(words, home, side, *by_place(runs, [x == circle for x in circles]))
         moved = np.flatnonzero(joined[first] != np.arange(len(first)))
         ends = text[first[moved]], text[first[joined[first[moved]]]]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in ends], names=["a", "b"])
@@ -270,32 +278,47 @@ def _short_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("text_id"), lists], names=["text_id", "words"])
 
 
+def in_circles(meetings: DataFrame) -> DataFrame:
+    """The ``meetings`` (run, text_id) with each run's ``circle`` and the number of ``blocks`` of texts in it.
+
+    Near copies meet in many runs of almost the same texts.  Runs with the same first text in a
+    random order mostly overlap, so they form a circle, to which each text is sent once.
+    Where they don't, and the circle would be more than twice as large as any
+    of its runs, only runs of the very same texts are joined.
+    """
+    order = F.xxhash64("text_id")
+    runs = meetings.groupBy("run").agg(F.count("*").alias("n"), F.bit_xor(order).alias("same"), F.min(order).alias("first"))
+    widths = meetings.join(runs.select("run", "n", "first"), "run").groupBy("first")
+    widths = widths.agg(F.countDistinct("text_id").alias("width"), F.max("n").alias("largest"))
+    overlap = F.col("width") <= F.greatest(F.lit(BLOCK), 2 * F.col("largest"))
+    circle, size = F.when(overlap, F.col("first")).otherwise(F.col("same")), F.when(overlap, F.col("width")).otherwise(F.col("n"))
+    runs = runs.join(widths, "first").select("run", circle.alias("circle"), F.ceil(size / BLOCK).alias("blocks"))
+    return meetings.join(runs, "run")
+
+
 def _links_within(meetings: DataFrame, texts: DataFrame, classes: DataFrame | None) -> DataFrame:
     """Links of similar texts among those that meet.
 
-    Without ``classes`` (text_id, class), crowded runs are only cut into blocks.  With them, runs
-    of a single class are left out, and the blocks of crowded ones meet in pairs.
+    Without ``classes`` (text_id, class), the runs of crowded circles are only cut into blocks, each in its
+    own way.  With them, circles of a single class are left out, and the blocks of crowded ones meet in pairs.
     """
+    run = F.when((F.col("blocks") > 1) & F.lit(classes is None), F.col("run")).alias("run")
+    members = meetings.select("circle", "blocks", run, "text_id").distinct()
     if classes is None:
-        meetings = meetings.withColumn("class", F.col("text_id"))
+        members = members.withColumn("class", F.col("text_id"))
     else:
-        meetings = meetings.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
-    # Texts that meet in several runs are compared once: a group is named by its texts.
-    name = F.bit_xor(F.xxhash64("text_id")).alias("name")
-    sizes = meetings.groupBy("run").agg(F.count("*").alias("n"), name, F.min("class").alias("low"), F.max("class").alias("high"))
-    sizes = sizes.where("low != high").drop("low", "high")
-    usual = meetings.join(sizes if classes is None else sizes.where(F.col("n") <= BLOCK), "run")
-    block = F.expr(f"pmod(xxhash64(text_id, run), ceil(n / {BLOCK}))")
-    group = F.when(F.col("n") <= BLOCK, F.col("name")).otherwise(F.xxhash64("run", block))
-    place = F.min(F.col("run").bitwiseAND(F.lit(_PLACE))).alias("place")
-    groups = usual.groupBy(group.alias("group"), F.lit(0).cast("long").alias("side"), "class", "text_id").agg(place)
+        members = members.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+        open_circles = members.groupBy("circle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+        members = members.join(open_circles.select("circle"), "circle")
+    block = F.expr("pmod(xxhash64(text_id, run), blocks)")
+    group = F.when(F.col("blocks") == 1, F.col("circle")).otherwise(F.xxhash64("run", block))
+    usual = members if classes is None else members.where("blocks = 1")
+    groups = usual.select(group.alias("group"), F.lit(0).cast("long").alias("side"), "circle", "class", "text_id")
     if classes is not None:
-        crowded = meetings.join(sizes.where(F.col("n") > BLOCK), "run").select(F.col("run").alias("bucket"), F.col("text_id").alias("node")).checkpoint()
-        pairs = pairs_of_blocks(crowded, classes.withColumnRenamed("text_id", "node"), BLOCK).withColumnRenamed("node", "text_id")
-        pairs = pairs.join(classes, "text_id", "left").withColumns(
-            {"class": F.coalesce("class", "text_id"), "place": F.col("bucket").bitwiseAND(F.lit(_PLACE))}
-        )
-        groups = groups.unionByName(pairs.select("group", "side", "class", "text_id", "place"))
+        crowded = members.where("blocks > 1").select(F.col("circle").alias("bucket"), F.col("text_id").alias("node")).checkpoint()
+        pairs = pairs_of_blocks(crowded, classes.withColumnRenamed("text_id", "node"), BLOCK).withColumnsRenamed({"node": "text_id", "bucket": "circle"})
+        pairs = pairs.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+        groups = groups.unionByName(pairs.select(*groups.columns))
     rows = groups.join(texts, "text_id").select(*_COMPARED)
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(_compared, "a long, b long")
 
@@ -310,7 +333,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     at = new_work_dir(spark, "meetings")
     texts_that_meet(docs.select("text_id", "text")).write.parquet(at)
-    meetings = spark.read.schema("run long, text_id long").parquet(at)
+    met = spark.read.schema("run long, text_id long").parquet(at)
+    at = new_work_dir(spark, "circles")
+    in_circles(met).write.parquet(at)
+    meetings = spark.read.schema("run long, text_id long, circle long, blocks long").parquet(at)
     rows = docs.groupBy("text_id").agg(F.min("row_id").alias("row_id"))
     wanted = rows.join(meetings.select("text_id").distinct(), "text_id")
     texts = docs.select("row_id", "text").join(wanted, "row_id").select("text_id", "text")
@@ -318,7 +344,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     texts.mapInArrow(_short_words, "text_id long, words array<int>").write.parquet(at)
     # Rows that are alike in text and id are there several times.
     texts = spark.read.schema("text_id long, words array<int>").parquet(at).dropDuplicates(["text_id"])
-    texts = texts.join(meetings.groupBy("text_id").agg(F.collect_list("run").alias("runs")), "text_id")
+    own = meetings.groupBy("text_id").agg(F.collect_list(F.struct("run", "circle")).alias("own"))
+    texts = texts.join(own.select("text_id", F.col("own.run").alias("runs"), F.col("own.circle").alias("circles")), "text_id")
 
     def classes(links: DataFrame) -> DataFrame:
         return connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("class"))
