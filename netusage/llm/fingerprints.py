@@ -3,9 +3,11 @@
 Words that are in very few or very many documents say little about what a text
 is.  The lexicon keeps the words whose inverse document frequency lies between.
 A single hash of a document's lexicon words changes with any of them, so the
-lexicon is dealt at random into small parts, and each part's words of the document
-(distinct and sorted) are hashed by themselves.  The share of equal parts tells how
-alike two documents are.
+lexicon is dealt at random into parts, and each part's words of the document
+(distinct and sorted) are hashed by themselves.  The parts together hold every word of
+the lexicon.  Those of a long document have many words each and rarely survive an
+edit, so smaller parts, drawn from these at several levels, are hashed as well.  The
+share of equal parts tells how alike two documents are.
 
 Word frequencies are counted in a table of fixed size indexed by the word's
 hash.  Words that share an entry count as one, in the lexicon as well as in
@@ -31,8 +33,9 @@ from netusage.sources.tables import read_table
 TABLE_BITS = 20
 #: Least and greatest share of documents that have a word of the lexicon.
 LEAST_SHARE, MOST_SHARE = 0.0002, 0.1
-#: Parts of the lexicon in a fingerprint.
-PARTS = 32
+#: Parts of the lexicon at each level, as a power of two, and the levels; each has half of the words of the one before.
+PART_BITS, LEVELS = 5, 16
+PARTS = 1 << PART_BITS
 
 _BLOCK = 4096
 
@@ -88,45 +91,57 @@ def learn_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOS
 
 
 def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text a level, and 2 x PARTS hashes of 16 bits: of the parts at this level and at the next.
+    """For each text its own level, and hashes of 16 bits by level and part; 0 marks a part without any word.
 
-    Each level halves the share of the lexicon in a part.  The level grows with the
-    number of telling words, so that a part holds about one of them; 0 marks a
-    part without any.
+    The own level grows with the number of telling words, so that a part holds about one of
+    them there.  Level 0, which has the whole lexicon, and the levels from the own one on are filled.
     """
     entry, text = _distinct_entries(texts, lexicon)
     counts = np.bincount(text, minlength=len(texts))
-    level = np.ceil(np.log2(np.maximum(counts / PARTS, 1))).astype(np.int64)
-    found = np.zeros((len(texts), 2 * PARTS), np.uint64)
+    level = np.minimum(np.ceil(np.log2(np.maximum(counts / PARTS, 1))).astype(np.int64), LEVELS - 1)
+    found = np.zeros((len(texts), LEVELS, PARTS), np.uint16)
     term = mix(entry.astype(np.uint64) + np.uint64(1))
-    for k in (0, 1):
-        part = (mix(term) & ((np.uint64(PARTS) << (level[text] + k).astype(np.uint64)) - np.uint64(1))).astype(np.int64)
-        used = part < PARTS
-        at = text[used] * PARTS + part[used]
-        order = np.argsort(at, kind="stable")
-        each, starts = np.unique(at[order], return_index=True)
-        if len(each):
-            sums = mix(np.add.reduceat(mix(term[used][order]), starts)) % np.uint64(65535) + np.uint64(1)
-            found[each // PARTS, each % PARTS + k * PARTS] = sums
-    return level, found.astype(np.uint16)
+    drawn = mix(term)
+    at = text * PARTS + (drawn & np.uint64(PARTS - 1)).astype(np.int64)
+    order = np.argsort(at, kind="stable")
+    at, term, drawn = at[order], mix(term[order]), drawn[order] >> np.uint64(PART_BITS)
+    for k in range(LEVELS):
+        each, starts = np.unique(at, return_index=True)
+        if not len(each):
+            break
+        sums = mix(np.add.reduceat(term, starts)) % np.uint64(65535) + np.uint64(1)
+        shown = (k == 0) | (level[each // PARTS] <= k)
+        found[each[shown] // PARTS, k, each[shown] % PARTS] = sums[shown]
+        left = drawn & np.uint64(1 << k) == 0
+        at, term, drawn = at[left], term[left], drawn[left]
+    return level, found
+
+
+def _equal_parts(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the number of equal parts and of those in which either has a word."""
+    some = (x > 0) | (y > 0)
+    return ((x == y) & some).sum(1), some.sum(1)
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Row by row, the share of equal parts among those in which either has a word; 0 if no level is common."""
+    """Row by row, the share of equal parts at the higher of both levels, where level 0 counts as one more part.
+
+    It is above 0 as soon as a part of either level agrees, and 1 only if all do.
+    """
     (level_a, parts_a), (level_b, parts_b) = a, b
-    result = np.zeros(len(level_a))
-    for shift, left, right in ((0, slice(0, PARTS), slice(0, PARTS)), (1, slice(0, PARTS), slice(PARTS, None)), (-1, slice(PARTS, None), slice(0, PARTS))):
-        rows = np.flatnonzero(level_a - level_b == shift)
-        x, y = parts_a[rows, left], parts_b[rows, right]
-        some = (x > 0) | (y > 0)
-        result[rows] = ((x == y) & some).sum(1) / np.maximum(some.sum(1), 1)
-        none = rows[~some.any(1)]
-        result[none] = (parts_a[none] == parts_b[none]).all(1)
-    return result
+    rows, level = np.arange(len(level_a)), np.maximum(level_a, level_b)
+    equal, some = _equal_parts(parts_a[rows, level], parts_b[rows, level])
+    equal_whole, some_whole = _equal_parts(parts_a[:, 0], parts_b[:, 0])
+    return (equal + equal_whole / np.maximum(some_whole, 1)) / (some + 1)
 
 
 def _as_text(found: tuple[np.ndarray, np.ndarray]) -> pa.Array:
-    return pa.array([f"{level:x}-{parts.astype('>u2').tobytes().hex()}" for level, parts in zip(*found, strict=True)], pa.string())
+    """The own level, then place and hash of each part that has a word, in hexadecimal digits."""
+    level, parts = found
+    row, place = np.nonzero(parts.reshape(len(parts), LEVELS * PARTS))
+    filled = np.stack([place.astype(">u2"), parts.reshape(len(parts), -1)[row, place].astype(">u2")], 1)
+    digits, ends = filled.tobytes().hex(), np.searchsorted(row, np.arange(len(parts) + 1)) * 8
+    return pa.array([f"{x:x}-{digits[i:j]}" for x, i, j in zip(level, ends[:-1], ends[1:], strict=True)], pa.string())
 
 
 _COMPARED = (

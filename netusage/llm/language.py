@@ -22,9 +22,9 @@ from netusage.llm.quality import in_fold
 from netusage.llm.words import bounded_batches, pieces, text_bytes
 from netusage.sources.tables import read_table
 
-#: Most texts to learn from, shared evenly by the languages, and most characters taken of each.
+#: Most texts to learn from, shared evenly by the languages, and most subwords taken of each, from all over the text.
 SAMPLE = 4000
-SAMPLE_CHARS = 800
+SAMPLE_SUBWORDS = 2000
 #: One row in FOLDS is kept out of learning: that of fold HELD_OUT.
 FOLDS, HELD_OUT = 3, 1
 #: Answers are accepted from the score on at which this share of them is right.
@@ -60,6 +60,16 @@ def _lower_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text_bytes(pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string()).fill_null("")), " ", ""))
 
 
+def sample_subwords(texts: pa.Array, most: int = SAMPLE_SUBWORDS) -> list[np.ndarray]:
+    """Buckets of subwords of each text; of texts with more than ``most``, those at even distances."""
+    found = []
+    for i in range(len(texts)):
+        raw, bounds = _lower_bytes(texts.slice(i, 1))
+        buckets = np.concatenate([np.empty(0, np.int64), *(_subwords(raw[lo:hi])[0] for lo, hi in pieces(raw, bounds))])
+        found.append(buckets if len(buckets) <= most else buckets[np.arange(most) * len(buckets) // most])
+    return found
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -93,17 +103,16 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit_languages(texts: list[str], langs: list[str], least_examples: int = 20_000, rate: float = 1.0, seed: int = 0) -> LanguageModel:
-    """Learn embeddings and softmax on nine tenths of the texts, and calibrate on the rest.
+def fit_languages(found: list[np.ndarray], langs: list[str], least_examples: int = 20_000, rate: float = 1.0, seed: int = 0) -> LanguageModel:
+    """Learn embeddings and softmax on nine tenths of the texts, given as buckets of subwords, and calibrate on the rest.
 
     The texts are gone through until ``least_examples`` have been seen, few texts more often.
     """
-    epochs = max(1, -(-least_examples // len(texts)))
+    epochs = max(1, -(-least_examples // len(found)))
     names = sorted(set(langs))
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(texts))
+    order = rng.permutation(len(found))
     wanted = np.array([names.index(x) for x in langs], np.int64)
-    found = [_subwords(_lower_bytes(pa.array([x]))[0])[0] for x in texts]
     kept = order[: len(order) // 10]
     learned = order[len(kept) :]
     embedding = rng.normal(0, 0.1, (1 << _BUCKET_BITS, _DIMENSIONS))
@@ -128,7 +137,8 @@ def fit_languages(texts: list[str], langs: list[str], least_examples: int = 20_0
     model = LanguageModel(names, np.ascontiguousarray((embedding @ layer).T), bias)
     if not len(kept):
         return model
-    logits, right = model.logits(pa.array([texts[i] for i in kept])), wanted[kept]
+    logits = np.array([model.weights[:, found[i]].sum(1) / max(len(found[i]), 1) for i in kept]) + bias
+    right = wanted[kept]
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(kept)), right] + 1e-12).mean()
     temperature = min(np.geomspace(0.1, 10, 41), key=loss)
     likely = _softmax(logits / temperature)
@@ -139,23 +149,35 @@ def fit_languages(texts: list[str], langs: list[str], least_examples: int = 20_0
     return LanguageModel(names, model.weights, bias, float(temperature), float(scores[enough[0]]) if len(enough) else 1.0)
 
 
+def _subword_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in bounded_batches(whole, "text")):
+        lists = pa.array([x.astype(np.int32) for x in sample_subwords(batch.column("text"))], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("lot"), batch.column("key"), lists], names=["lang", "lot", "key", "subwords"])
+
+
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Learn from the start of at most ``sample`` texts with a language, outside the held-out fold.
+    """Learn from at most ``sample`` whole texts with a language, outside the held-out fold.
 
-    None if there is no such text.
+    None if there is no such text.  Texts are drawn by their ids' hashes, and only those
+    drawn leave the tasks that read them.  Of more than ``sample`` languages, the most frequent count.
     """
     docs = docs.select("doc_id", "text", "lang")
     usable = docs.where(F.col("doc_id").isNotNull() & ~in_fold(FOLDS, HELD_OUT) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
-    most = max(1, sample // max(1, sizes.count()))
+    usable = usable.withColumns({"lot": F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), "key": F.xxhash64("doc_id", "lang", "text")})
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(sample).toArrow()
+    if not len(sizes):
+        return None
+    most = max(1, sample // len(sizes))
     # Twice the share that is needed, so that ranking concerns few rows of each language.
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    drawn = usable.join(sizes, "lang").where(lot * F.col("n") <= (1 << 30) * (2.0 * most + 20))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id", F.xxhash64("text")))
-    chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= most)
-    rows = chosen.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("lang", "rank").toArrow()
-    texts, langs = rows["text"].to_pylist(), rows["lang"].to_pylist()
-    return fit_languages(texts, langs) if texts else None
+    sizes = F.broadcast(docs.sparkSession.createDataFrame(sizes))
+    drawn = usable.join(sizes, "lang").where(F.col("lot") * F.col("n").cast("double") <= (1 << 30) * (2.0 * most + 20))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "key"))
+    keys = drawn.select("lang", "lot", "key").distinct().withColumn("rank", rank).where(F.col("rank") <= most).select("key")
+    chosen = usable.join(F.broadcast(keys), "key", "left_semi").select("lang", "lot", "key", "text")
+    rows = chosen.mapInArrow(_subword_lists, "lang string, lot long, key long, subwords array<int>")
+    rows = rows.dropDuplicates(["key"]).orderBy("lang", "lot", "key").toArrow()
+    found = [x.values.to_numpy().astype(np.int64) for x in rows["subwords"]]
+    return fit_languages(found, rows["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

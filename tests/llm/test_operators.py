@@ -1,8 +1,10 @@
 """Corpus operators on small made-up texts, against results worked out by hand or brute force."""
 
+import hashlib
 import random
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -190,6 +192,41 @@ def test_fingerprints_tell_equal_edited_and_other_texts(spark):
     assert sum(r.near_edited > r.near_next for r in rows[:60]) >= 50 and by_id[61].near_next == 1.0
 
 
+@pytest.mark.parametrize("n_words", [20, 300, 6000])
+def test_every_telling_word_counts_in_a_fingerprint(n_words):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(n_words)]
+    lexicon = np.ones(1 << fingerprints.TABLE_BITS, bool)
+    places = rng.sample(range(n_words), 20)
+    texts = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in places]
+    half, short = " ".join(words[: n_words // 2] + [f"v{i}" for i in range(n_words // 2)]), " ".join(words[: n_words // 10])
+    found = fingerprints.fingerprints(pa.array([" ".join(words), half, short, *texts]), lexicon)
+    to_first = fingerprints.likeness(tuple(x[[0] * len(found[0])] for x in found), found)
+    assert to_first[0] == 1 and 0.05 < to_first[1] < 0.8 and (n_words < 300 or to_first[2] > 0)
+    assert all(0.5 < x < 1 for x in to_first[3:])
+    assert len(set(fingerprints._as_text(found).to_pylist())) == len(texts) + 3
+
+
+def test_edited_texts_have_the_hash_of_their_characters(spark):
+    texts = {4: "héllo wörld", 7: "", 9: "abc", 12: "a longer text 漢字"}
+    rows = {r.doc_id: r for r in fingerprints.fingerprint_stability(documents(spark, texts.items())).collect()}
+    for (i, own), after in zip(texts.items(), [*list(texts.values())[1:], texts[4]], strict=True):
+        half = len(own) // 2
+        assert rows[i].edited_sha256 == hashlib.sha256((own[: len(own) - half] + after[:half]).encode()).hexdigest()
+
+
+def test_language_is_learned_from_all_of_a_text(spark):
+    rng = random.Random(9)
+    # Every text opens with the same long preface; only its end tells the language.
+    preface = sentence(rng, 400)
+    ends = [sentence(rng, 100) for _ in range(300)]
+    docs = [(i, f"{preface} {x if i % 2 else x.translate(str.maketrans('abcde', 'vwxyz'))}", f"l{i % 2}", "s", 0) for i, x in enumerate(ends)]
+    docs = spark.createDataFrame([*docs, docs[5], (None, "x", "l1", "s", 0)], DOCS)
+    found = language.identify_languages(docs, language.learn_languages(docs, sample=200)).where("doc_id is not null")
+    assert found.where("lang_pred = concat('l', doc_id % 2)").count() >= 0.95 * 301
+    assert language.learn_languages(docs.limit(0)) is None
+
+
 def test_notices_with_typing_errors(spark):
     docs = documents(spark, [(1, "x Released undr the MIT licence."), (2, "the MIT License, Apache-License"), (3, None), (4, "permit licenses")])
     got = {r.doc_id: r for r in licenses.find_notices(docs).collect()}
