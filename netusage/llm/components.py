@@ -25,22 +25,24 @@ def _hang_on_least(edges: DataFrame, both_ways: bool) -> DataFrame:
     return tied.where("u > v").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node hangs on a single one, which hangs on none."""
+    tops = edges.select(F.col("v").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds"))
+    ends = tops.unionByName(edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs > 0 and hangs + holds > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its least node) for every node of the links ``a``-``b``.
 
-    Each round writes its edges to the checkpoint folder and ends when they
-    stay the same; the number of rounds grows with the logarithm of the
+    Each round writes its edges to the checkpoint folder, until all nodes of a
+    component hang on its least one; the number of rounds grows with the logarithm of the
     longest chain.  Null nodes and links of a node with itself are ignored.
     """
     shared_dir(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     edges = edges.where("u > v").distinct().checkpoint()
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not _settled(edges):
         edges = _hang_on_least(_hang_on_least(edges, True), False).checkpoint()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

@@ -351,9 +351,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         return connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("class"))
 
     place = F.col("run").bitwiseAND(F.lit((_PLACE + 1) // 2 - 1))
-    first = _links_within(meetings.where(place < FIRST), texts, None).checkpoint()
-    rest = _links_within(meetings, texts, classes(first).checkpoint()).checkpoint()
-    return classes(first.unionByName(rest))
+    known = classes(_links_within(meetings.where(place < FIRST), texts, None)).checkpoint()
+    rest = _links_within(meetings, texts, known)
+    return classes(known.select(F.col("text_id").alias("a"), F.col("class").alias("b")).unionByName(rest))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
