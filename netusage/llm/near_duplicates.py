@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netusage.llm.blocks import pairs_of_blocks
+from netusage.llm.blocks import join_groups, pairs_of_blocks
 from netusage.llm.components import connected_components
 from netusage.llm.edit_distance import edit_distance, edit_distances
 from netusage.llm.words import bounded_batches, mix, word_hashes
@@ -309,7 +309,7 @@ def _links_within(meetings: DataFrame, texts: DataFrame, classes: DataFrame | No
     else:
         members = members.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
         open_circles = members.groupBy("circle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        members = members.join(open_circles.select("circle"), "circle")
+        members = join_groups(members, open_circles.select("circle"), "circle", "text_id")
     block = F.expr("pmod(xxhash64(text_id, run), blocks)")
     group = F.when(F.col("blocks") == 1, F.col("circle")).otherwise(F.xxhash64("run", block))
     usual = members if classes is None else members.where("blocks = 1")
