@@ -86,7 +86,9 @@ def build_index(docs: DataFrame, blocks: list[Broadcast], gap: int = phrase_gap(
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
-        vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *(w for b in _read_blocks(blocks) for _, w in b)]))
+        vocabulary = np.empty(0, np.uint64)
+        for block in _read_blocks(blocks):
+            vocabulary = np.union1d(vocabulary, np.concatenate([words for _, words in block]))
         likely = np.zeros(1 << 20, bool)
         likely[vocabulary >> np.uint64(44)] = True
         for batch in (part for whole in batches for part in bounded_batches(whole, "text", 64 << 20)):

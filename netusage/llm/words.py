@@ -73,10 +73,10 @@ def pieces(raw: np.ndarray, bounds: np.ndarray):
 def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the n+1 bounds of each text's words.
 
-    A single word longer than PIECE bytes is cut into words of that length.
+    A word that is longer than a piece has its parts' sums added up as if it had been read at once.
     """
     raw, bounds = text_bytes(texts)
-    hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    sums_of_words, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for lo, hi in pieces(raw, bounds):
         folded = _FOLD[raw[lo:hi]]
         word = np.zeros(hi - lo + 2, bool)
@@ -88,9 +88,15 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
         last = np.flatnonzero(before & (~here | cut))
         sums = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[folded] * _POWER[: hi - lo], out=sums[1:])
-        hashes.append(mix((sums[last] - sums[first]) * _INVERSE[first]))
-        starts.append(first + lo)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
+        whole = (sums[last] - sums[first]) * _INVERSE[first]
+        if lo and word[1] and not cut[0] and _FOLD[raw[lo - 1]] != _SEPARATOR:
+            n_before = lo - int(starts[-1][-1])
+            sums_of_words[-1][-1:] += whole[:1] * np.uint64(pow(_BASE, n_before, 1 << 64))
+            whole, first = whole[1:], first[1:]
+        if len(first):
+            sums_of_words.append(whole)
+            starts.append(first + lo)
+    return mix(np.concatenate(sums_of_words)), np.searchsorted(np.concatenate(starts), bounds)
 
 
 def bounded_batches(batch: pa.RecordBatch, column: str, most: int = 8 << 20):

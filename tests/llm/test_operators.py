@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netusage.llm import decontamination, dialogues, fingerprints, language, licenses
-from netusage.llm import line_duplicates, mixing, near_duplicates, pages, quality
+from netusage.llm import line_duplicates, mixing, near_duplicates, pages, quality, words
 from netusage.llm.components import connected_components
 from netusage.llm.edit_distance import edit_distance
 from netusage.llm.words import word_hashes
@@ -250,3 +250,35 @@ def test_recurring_branches_leave_pages_without_declared_parts(spark):
     rows = [(i, f"http://h.example/{i}", html.format(i)) for i in range(20)] + [(20, None, None), (21, "x", "<article><nav>m</nav><h1>T</h1>a<br>b</article>z")]
     got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"Story {i}\nText {i} goes on" for i in range(20)}, 20: "", 21: "T\na b"}
+
+
+def test_notices_recurring_in_articles_are_removed(spark):
+    page = '<body id="post-{0}" class="p{0}"><article><h1>Title {0}</h1><p>Story {0}</p><p>{1}</p><div class=x7>Read our rules</div></article>'
+    rows = [(i, "http://h.example/", page.format(i, "Quoted by some" if i < 8 else f"End {i}")) for i in range(20)]
+    rows += [(i, "http://copies.example/", "<article><p>Same text</p></article>") for i in range(20, 30)]
+    got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {
+        **{i: f"Title {i}\nStory {i}\n" + ("Quoted by some" if i < 8 else f"End {i}") for i in range(20)},
+        **dict.fromkeys(range(20, 30), "Same text"),
+    }
+
+
+def test_layouts_count_towards_importance(spark):
+    # Either list has the same contents on all pages; the second one's entries differ in number.
+    rows = [(i, "http://h.example/", "<ul class=a><li>x</ul><ul class=b>" + "<li>y" * (i + 1) + "</ul>") for i in range(8)]
+    tree = pages.site_style_tree(spark.createDataFrame(rows, "page_id long, url string, html string")).where("content is null")
+    assert {r.path: round(r.importance, 6) for r in tree.collect()} == {"/ul.a/li": 0.0, "/ul.b/li": pages.LAYOUT_SHARE}
+
+
+def test_a_quote_left_open_ends_with_its_tag():
+    assert [text for _, _, text in pages.blocks('<div><p title="x>two</p><p>three')] == ["two", "three"]
+    assert pages.blocks("<p " + "'\"" * 50_000) != []
+
+
+def test_words_longer_than_a_piece_count_once(monkeypatch):
+    texts = pa.array(["ab" * 40 + " c", None, "ab" * 40, "x" * 16, "x" * 16 + "y", "é" * 20 + "-" + "z" * 33])
+    hashes, bounds = words.word_hashes(texts)
+    monkeypatch.setattr(words, "PIECE", 16)
+    in_pieces, same_bounds = words.word_hashes(texts)
+    assert np.diff(bounds).tolist() == np.diff(same_bounds).tolist() == [2, 0, 1, 1, 1, 2]
+    assert in_pieces.tolist() == hashes.tolist()
