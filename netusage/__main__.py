@@ -6,6 +6,8 @@ Jobs:
   write reports, archive and quarantine, print the status counts.
 * ``landing-folder --input DIR --output DIR [--run-at TIME]``: the same for a folder of
   landed files, without tables.
+* ``running-report --input DIR --output DIR``: add the files that are new in a
+  landing folder to the stored parts of the daily report, and show the report.
 * ``report-job --input ROOT --output DIR [--file NAME]``: report every landed usage CSV
   file under ``ROOT/landing``, or only one, as its own run; files with invalid lines fail.
 * ``ingest --input ROOT --output DIR --checkpoint DIR``: process the files under
@@ -34,6 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("--input", required=True, help="the landing folder")
     folder.add_argument("--output", required=True, help="folder for status, reports, archive, quarantine")
     folder.add_argument("--run-at", type=datetime.fromisoformat, default=None, help="time of the run, by default now")
+    running = jobs.add_parser("running-report", help="bring the daily report up to date with new files only")
+    running.add_argument("--input", required=True, help="the landing folder")
+    running.add_argument("--output", required=True, help="folder for the stored parts of the report")
     report = jobs.add_parser("report-job", help="report landed usage files, one run per file")
     report.add_argument("--input", required=True, help="root folder holding landing/")
     report.add_argument("--output", required=True, help="folder for the report lines")
@@ -64,6 +69,11 @@ def main(argv: list[str] | None = None) -> int:
 
         status = run_landing_folder(spark, args.input, args.output, args.run_at or datetime.now(timezone.utc))
         status.groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
+    elif args.job == "running-report":
+        from netusage.plans.running_report import update_running_report
+
+        report = update_running_report(spark, args.input, args.output)
+        report.orderBy("USAGE_DATE", "direction").show(truncate=False)
     elif args.job == "report-job":
         from netusage.plans.report_job import run_report_job
 

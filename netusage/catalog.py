@@ -7,6 +7,7 @@ Each function takes a session and the folder holding ``delivery_slots``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netusage.operators import clusters as KM
 from netusage.operators import curated as K
@@ -19,6 +20,7 @@ from netusage.operators import services as S
 from netusage.operators import trends as T
 from netusage.plans import batch as B
 from netusage.plans import rebuild as RB
+from netusage.plans import running_report as RR
 from netusage.plans import statements as ST
 from netusage.session import new_work_dir
 from netusage.sources import report_text as RT
@@ -296,6 +298,17 @@ def monthly_line_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.read_statements(spark, out)
 
 
+def running_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the parts of all files by the day they landed, then those of the last day alone, and merge them."""
+    out = new_work_dir(spark, "running-report")
+    land = Landing(spark, data_dir)
+    files = land.files.withColumn("run_stamp", F.date_format("modified_at", "yyyyMMdd"))
+    last = files.agg(F.max("run_stamp")).first()[0]
+    RR.add_files(files.where(F.col("run_stamp") < last), land.lines, out)
+    RR.add_files(files.where(F.col("run_stamp") == last), land.lines, out)
+    return RR.read_running_report(spark, out)
+
+
 # Report text.
 
 

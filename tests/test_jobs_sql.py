@@ -13,6 +13,7 @@ CASES = [
     (C.archive_batch, BS.ARCHIVED_LINES_SQL),
     (C.quarantine_batch, BS.QUARANTINED_LINES_SQL),
     (C.rebuild_reports_from_archive, BS.ARCHIVED_DELIVERY_REPORTS_SQL),
+    (C.running_daily_report, RS.DAILY_USAGE_REPORT_SQL),
     (C.read_report_text, RS.DAILY_USAGE_REPORT_SQL),
 ]
 

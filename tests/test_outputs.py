@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from test_edge_cases import BASE, FILE_SCHEMA, HEADER, SLOT_SCHEMA, usage_lines
 from netusage.plans import batch as B
+from netusage.plans import running_report
 from netusage.plans.landing_folder import run_landing_folder, run_outcomes
 from netusage.plans.outputs import Outputs
 from netusage.plans.report_job import read_file_reports, run_report_job
+from netusage.plans.running_report import read_running_report, update_running_report
 from netusage.session import new_work_dir
 
 UL, DL = (f"ACCT_IPV4_{d}_2022_01_21_000000000000.csv" for d in ("UL", "DL"))
@@ -115,3 +117,32 @@ def test_a_file_that_turns_invalid_loses_its_report(spark, tmp_path):
     # One file can be reported by itself.
     failed = run_report_job(spark, str(tmp_path), out, folder=f"landing/a b+c%/{UL}").collect()
     assert [r.invalid_lines for r in failed] == [1] and reported() == ["DL"]
+
+
+def test_the_running_report_parses_new_files_only(spark, tmp_path, monkeypatch):
+    out, parsed = new_work_dir(spark, "running"), []
+    add = running_report.add_files
+    noted = lambda files, *more: (parsed.append(sorted(r.path for r in files.collect())), add(files, *more))
+    monkeypatch.setattr(running_report, "add_files", noted)
+
+    def land(name, day, *data):
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in data))
+        at = (DUE + timedelta(days=day, hours=-1)).timestamp()
+        os.utime(tmp_path / name, (at, at))
+
+    def run():
+        return {r.direction: r.TOTAL_CUSTOMERS for r in update_running_report(spark, str(tmp_path), out).collect()}
+
+    assert run() == {}
+    land(UL, 0, HEADER, BASE)
+    land(DL, 0, HEADER, BASE, BASE)
+    assert run() == {"UL": 1, "DL": 2}
+    later = UL.replace("_21_", "_22_")
+    land(later, 1, HEADER, BASE, BASE, BASE)
+    assert run() == {"UL": 4, "DL": 2}
+    # A file written again, here without any line, replaces what was stored of it.
+    land(DL, 2)
+    assert run() == {"UL": 4}
+    assert parsed == [sorted([UL, DL]), [later], [DL]]
+    assert run() == {"UL": 4} and len(parsed) == 3
+    assert read_running_report(spark, out).count() == 1
