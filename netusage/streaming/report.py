@@ -22,6 +22,18 @@ ANY_AGE = "36500d"
 
 LINES_SCHEMA = "path string, file_name string, line_no bigint, line string"
 
+#: A backlog is worked off in at most so many micro-batches, of at least so many files.
+MAX_BATCHES, MIN_FILES = 20, 50
+
+
+def files_per_batch(backlog: int) -> int:
+    """How many files to take at a time while ``backlog`` files wait.
+
+    Each micro-batch costs some seconds whatever it holds, as it commits the state and
+    rewrites the report.  So a larger backlog is taken in larger steps, not in more.
+    """
+    return max(MIN_FILES, -(-backlog // MAX_BATCHES))
+
 
 def streaming_daily_report(
     spark: SparkSession,
@@ -42,12 +54,20 @@ def streaming_daily_report(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_dir)
 
-    query = (
-        report.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # Every partition of the state commits with every micro-batch.  With one row for each
+    # date, one per core is plenty.  A started query keeps the setting it began with.
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        query = (
+            report.writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(partitions, before)
     query.awaitTermination()
     return spark.read.parquet(output_dir)
