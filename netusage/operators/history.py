@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from netusage.functions.dates import next_run_at, usage_day, utc_stamp
 from netusage.operators.curated import file_feeds
+from netusage.operators.reports import valid_groups
 from netusage.operators.services import UNATTRIBUTED_ID, service_rows, valid, valid_count
 from netusage.schema import DL, HOUR_COLUMNS, UL
 from netusage.session import shared_dir
@@ -31,8 +32,13 @@ def _monday(day: Column) -> Column:
 
 
 def _dated(lines: DataFrame) -> DataFrame:
-    """Data lines with parsed values and ``usage_day``, those without a readable date left out."""
-    return service_rows(lines).withColumn("usage_day", usage_day(F.col("USAGE_DATE"))).where("usage_day is not null")
+    """Data lines with parsed values and ``usage_day``; without a readable date a line isn't ``valid``.
+
+    As with other invalid lines, aggregates skip them.  A filter would be pushed below
+    the parsing, where each condition splits the line anew.
+    """
+    rows = service_rows(lines).withColumn("usage_day", usage_day(F.col("USAGE_DATE")))
+    return rows.withColumn("valid", F.col("valid") & F.col("usage_day").isNotNull())
 
 
 def delivery_latency_trend(slots: DataFrame, files: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def feed_line_coverage(slots: DataFrame, files: DataFrame, lines: DataFrame) ->
     no line is repeated for each day that it counts on.
     """
     shared_dir(slots.sparkSession)
-    rows = _dated(lines).where("valid and service is not null").select("path", "service", "usage_day")
+    rows = valid_groups(_dated(lines).where("service is not null"), ["path", "service", "usage_day"], [])
     seen = rows.join(file_feeds(slots, files).select("path", "feed_id"), "path").groupBy("feed_id", "service")
     days = seen.agg(F.array_sort(F.collect_set("usage_day")).alias("days"))
     sightings = days.select("feed_id", "days", F.posexplode("days").alias("i", "day")).select(

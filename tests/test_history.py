@@ -101,3 +101,16 @@ def test_the_job_runs_on_a_folder_of_files(spark, tmp_path):
     }
     assert run() == expected
     assert run() == expected
+
+
+def test_lines_are_parsed_once_however_their_date_is_read(spark):
+    """No condition on a parsed field lies below the parsing, where it would split every line again."""
+    from netusage.operators.history import _dated
+    from netusage.operators.reports import valid_groups
+
+    text = ["'a' AS path", "concat('x_y_UL_', id, '.csv') AS file_name", "id + 1 AS line_no", "repeat(string(id), 9) AS line"]
+    days = valid_groups(_dated(spark.range(9).selectExpr(*text)), ["path", "usage_day"], [])
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not [f for f in filters if "split(line" in f]
+    assert days.count() == 0
