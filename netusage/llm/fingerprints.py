@@ -17,16 +17,15 @@ fingerprints.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netusage.llm.words import bounded_batches, mix, text_bytes, word_hashes
-from netusage.session import new_work_dir
 from netusage.sources.tables import read_table
 
 #: Entries of the frequency table, as a power of two.
@@ -36,6 +35,8 @@ LEAST_SHARE, MOST_SHARE = 0.0002, 0.1
 #: Parts of the lexicon at each level, as a power of two, and the levels; each has half of the words of the one before.
 PART_BITS, LEVELS = 5, 16
 PARTS = 1 << PART_BITS
+#: About so many bytes of text make a range of documents, which one task sorts and compares.
+RANGE_BYTES = 16 << 20
 
 _BLOCK = 4096
 
@@ -164,6 +165,32 @@ def compare_with_next(ids: pa.Array, texts: list[str], following: list[str], lex
     ]
 
 
+def _with_next_range(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Deal ``rows`` into ranges by ``doc_id`` and ``_order``; each range also borrows the first row of the next one.
+
+    Adds ``range`` and ``borrowed`` (1 for such a row, else 0), and tells the number of
+    ranges.  The last range borrows from the first.
+    """
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    keys = rows.select("doc_id", "_order").repartitionByRange(size // RANGE_BYTES + 1, "doc_id", "_order")
+    least = keys.groupBy(F.spark_partition_id().alias("range")).agg(F.min(F.struct("doc_id", "_order")).alias("key"))
+
+    def comparable(doc_id: int | None, order: int) -> tuple[bool, int, int]:
+        return doc_id is not None, doc_id or 0, order
+
+    firsts = sorted(comparable(*r.key) for r in least.collect())
+
+    @F.arrow_udf("array<int>")
+    def ranges(ids: pa.Array, orders: pa.Array) -> pa.Array:
+        found = []
+        for key in map(comparable, ids.to_pylist(), orders.to_pylist()):
+            own = bisect_right(firsts, key) - 1
+            found.append([own, (own - 1) % len(firsts)] if key == firsts[own] else [own])
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return rows.select("*", F.posexplode(ranges("doc_id", "_order")).alias("borrowed", "range")), max(len(firsts), 1)
+
+
 def fingerprint_stability(docs: DataFrame) -> DataFrame:
     """How each document's fingerprint answers to an edit, one row for every row of ``docs``.
 
@@ -176,54 +203,26 @@ def fingerprint_stability(docs: DataFrame) -> DataFrame:
     Null texts are empty.  Documents without an id come first; those with the same id
     stand in the order of their texts' hashes.
 
-    The documents are sorted into ranges once.  Each range leaves its last document
-    open, with its first one's text, and these few are settled afterwards.
+    The texts are shuffled once, into ranges that also hold the document after their
+    last one, so each range is compared by itself and no result has to be stored.
     """
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(learn_lexicon(docs))
+    sent = docs.sparkSession.sparkContext.broadcast(learn_lexicon(docs))
     names = [x.split()[0] for x in _COMPARED.split(", ")]
-    schema = f"{_COMPARED}, range long, first string, last string"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = open_id = open_text = None
+        held: list[list] = [[], [], []]
         for batch in (part for whole in batches for part in bounded_batches(whole, "text", 4 << 20)):
-            texts, ids = batch.column("text").to_pylist(), batch.column("doc_id").to_pylist()
-            if open_text is not None:
-                texts, ids = [open_text, *texts], [open_id, *ids]
-            first = texts[0] if first is None else first
-            open_text, open_id = texts[-1], ids[-1]
-            if len(texts) > 1:
-                columns = compare_with_next(pa.array(ids[:-1], pa.int64()), texts[:-1], texts[1:], sent.value)
-                n = len(texts) - 1
-                columns += [pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()), pa.nulls(n, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, names=[*names, "range", "first", "last"])
-        if first is not None:
-            row = {"doc_id": open_id, "range": TaskContext.get().partitionId(), "first": first, "last": open_text}
-            yield pa.RecordBatch.from_pylist([row], schema=_arrow_schema(names))
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = compare_with_next(batch.column("doc_id"), batch.column("last").to_pylist(), batch.column("following").to_pylist(), sent.value)
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            held = [x[-1:] + batch.column(name).to_pylist() for x, name in zip(held, ("doc_id", "text", "borrowed"), strict=True)]
+            ids, texts, borrowed = held
+            own = [i for i, other in enumerate(borrowed[:-1]) if not other]
+            if own:
+                columns = compare_with_next(pa.array([ids[i] for i in own], pa.int64()), [texts[i] for i in own], [texts[i + 1] for i in own], sent.value)
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    at = new_work_dir(spark, "fingerprints")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("_order", F.xxhash64("text"))
-    rows = rows.repartitionByRange("doc_id", "_order").sortWithinPartitions("doc_id", "_order").select("doc_id", "text")
-    rows.mapInArrow(compare, schema).write.parquet(at)
-    done = spark.read.schema(schema).parquet(at)
-    open_rows = done.where("range is not null")
-    ranges = [r[0] for r in open_rows.select("range").orderBy("range").collect()]
-    if not ranges:
-        return done.select(*names)
-    after = spark.createDataFrame(list(zip(ranges, [*ranges[1:], ranges[0]], strict=True)), "range long, next long")
-    firsts = open_rows.select(F.col("range").alias("next"), F.col("first").alias("following"))
-    settled = open_rows.join(after, "range").join(firsts, "next").select("doc_id", "last", "following").mapInArrow(settle, _COMPARED)
-    return done.where("range is null").select(*names).unionByName(settled)
-
-
-def _arrow_schema(names: list[str]) -> pa.Schema:
-    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()]
-    return pa.schema([*zip(names, kinds, strict=True), ("range", pa.int64()), ("first", pa.string()), ("last", pa.string())])
+    dealt, n_ranges = _with_next_range(rows)
+    dealt = dealt.repartitionById(n_ranges, "range").sortWithinPartitions("range", "borrowed", "doc_id", "_order")
+    return dealt.select("doc_id", "text", "borrowed").mapInArrow(compare, _COMPARED)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import hashlib
 import random
 import time
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from netusage.llm import line_duplicates, mixing, near_duplicates, pages, qualit
 from netusage.llm.components import connected_components
 from netusage.llm.edit_distance import edit_distance
 from netusage.llm.words import word_hashes
+from netusage.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -215,6 +218,22 @@ def test_edited_texts_have_the_hash_of_their_characters(spark):
         assert rows[i].edited_sha256 == hashlib.sha256((own[: len(own) - half] + after[:half]).encode()).hexdigest()
 
 
+def test_documents_are_compared_across_ranges_without_stored_results(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_BYTES", 400, raising=False)
+    rng = random.Random(10)
+    texts = [(i, sentence(rng, rng.randrange(40))) for i in [None, *range(-5, 80), 2**60, 2**60 + 1]]
+    texts = sorted([*texts, texts[0], *[texts[30]] * 20], key=lambda x: (x[0] is not None, x[0] or 0))
+    stored = set(Path(shared_dir(spark)).glob("*"))
+    rows = fingerprints.fingerprint_stability(documents(spark, rng.sample(texts, len(texts)))).collect()
+    expected = []
+    for (i, own), (_, after) in zip(texts, [*texts[1:], texts[0]], strict=True):
+        half = len(own) // 2
+        expected.append((i, hashlib.sha256((own[: len(own) - half] + after[:half]).encode()).hexdigest()))
+    assert Counter((r.doc_id, r.edited_sha256) for r in rows) == Counter(expected)
+    assert set(Path(shared_dir(spark)).glob("*")) == stored
+    assert fingerprints.fingerprint_stability(documents(spark, []).limit(0)).count() == 0
+
+
 def test_language_is_learned_from_all_of_a_text(spark):
     rng = random.Random(9)
     # Every text opens with the same long preface; only its end tells the language.

@@ -50,11 +50,11 @@ def test_a_run_that_stops_leaves_the_earlier_results(spark, monkeypatch, writes)
     before, in_folders = held(spark, out), lines_in_folders(spark, out)
     write, done = Outputs.write, []
 
-    def stopping(self, *args):
+    def stopping(self, *args, **options):
         if len(done) == writes:
             raise KeyboardInterrupt
         done.append(args)
-        write(self, *args)
+        write(self, *args, **options)
 
     fewer = files.where(~F.col("path").endswith(f"b/{DL}"))
     with monkeypatch.context() as patched:
